@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.session import checkpoint_dir
+
 # Sketch accuracy for bracketing: rank error at most n / accuracy.
 SKETCH_ACCURACY = 10_000
 # Largest bracketed slice resolved by an ordered window in a single task.
@@ -77,11 +79,10 @@ def _bracket(values: DataFrame, n: int, k_lo: int, k_hi: int, max_slice: int) ->
     return _Bracket(below_total, span, cur_lo, cur_hi)
 
 
-def _exact_median(df: DataFrame, column: str, n: int, max_slice: int) -> DataFrame:
-    """One row ``median_value``: the interpolated median of the non-NULL values."""
-    values = _values(df, column)
+def _exact_median(values: DataFrame, n: int, max_slice: int) -> float | None:
+    """The interpolated median of ``values.x`` (``n`` non-NULL rows)."""
     if n == 0:
-        return values.agg(F.lit(None).cast("double").alias("median_value"))
+        return None
     k_lo, k_hi = (n - 1) // 2, n // 2
     br = _bracket(values, n, k_lo, k_hi, max_slice)
     inside = values if br.lo is None else values.filter(F.col("x").between(br.lo, br.hi))
@@ -95,30 +96,34 @@ def _exact_median(df: DataFrame, column: str, n: int, max_slice: int) -> DataFra
     def at(rank: int) -> Column:
         return F.max(F.when((F.col("before") <= rank) & (F.lit(rank) < F.col("upto")), F.col("x")))
 
-    picked = cum.agg(at(r_lo).alias("v1"), at(r_hi).alias("v2"))
-    return picked.select((F.col("v1") + (F.col("v2") - F.col("v1")) * F.lit(0.5)).alias("median_value"))
+    v1, v2 = cum.agg(at(r_lo), at(r_hi)).first()
+    return v1 + (v2 - v1) * 0.5
 
 
-def numeric_column_profile(
+def _materialized(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The profiled columns, written once to the checkpoint folder.
+
+    A profile reads its input several times (extremes, then the median
+    passes); a derived input would be recomputed each time, so only the
+    needed columns are computed once and read back from reliable storage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.select(*cols).checkpoint(eager=True)
+
+
+def profile_rows(
     df: DataFrame,
     columns: list[str] | None = None,
     approx: bool = False,
     max_slice: int = MAX_SLICE_ROWS,
-) -> DataFrame:
-    """One row per numeric column: ``column_name, min_value, median_value, max_value``.
-
-    Minimum and maximum are exact. The median is the 50th percentile with
-    linear interpolation between the two middle values (1, 2, 4, 10 gives 3).
-    With ``approx=True`` it is a sketch estimate whose rank is within
-    ``n / 10000`` of the middle, computed in one pass. All three are NULL for
-    a column without non-NULL values.
-    """
+    materialize: bool = True,
+) -> list[tuple[str, float | None, float | None, float | None]]:
+    """``(column_name, min, median, max)`` per column; see :func:`numeric_column_profile`."""
     cols = numeric_columns(df) if columns is None else list(columns)
-    spark = df.sparkSession
-    schema = "column_name string, min_value double, median_value double, max_value double"
     if not cols:
-        return spark.createDataFrame([], schema)
-    extremes = df.agg(
+        return []
+    src = _materialized(df, cols) if materialize and not approx else df
+    stats = src.agg(
         *[
             F.struct(
                 F.count(F.col(c)).alias("n"),
@@ -132,36 +137,40 @@ def numeric_column_profile(
             ).alias(f"_{i}")
             for i, c in enumerate(cols)
         ]
-    )
-    parts = []
-    if approx:
-        for i, c in enumerate(cols):
-            parts.append(
-                extremes.select(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"_{i}.lo").alias("min_value"),
-                    F.col(f"_{i}.med").alias("median_value"),
-                    F.col(f"_{i}.hi").alias("max_value"),
-                )
-            )
-    else:
-        counts = extremes.select(*[F.col(f"_{i}.n").alias(f"n{i}") for i in range(len(cols))]).first()
-        for i, c in enumerate(cols):
-            median = _exact_median(df, c, int(counts[f"n{i}"]), max_slice)
-            parts.append(
-                median.select(
-                    F.lit(c).alias("column_name"),
-                    extremes.select(F.col(f"_{i}.lo")).scalar().alias("min_value"),
-                    F.col("median_value"),
-                    extremes.select(F.col(f"_{i}.hi")).scalar().alias("max_value"),
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    ).first()
+    out = []
+    for i, c in enumerate(cols):
+        s = stats[f"_{i}"]
+        med = s["med"] if approx else _exact_median(_values(src, c), int(s["n"]), max_slice)
+        out.append((c, s["lo"], med, s["hi"]))
     return out
 
 
+PROFILE_SCHEMA = "column_name string, min_value double, median_value double, max_value double"
+
+
+def numeric_column_profile(
+    df: DataFrame,
+    columns: list[str] | None = None,
+    approx: bool = False,
+    max_slice: int = MAX_SLICE_ROWS,
+    materialize: bool = True,
+) -> DataFrame:
+    """One row per numeric column: ``column_name, min_value, median_value, max_value``.
+
+    Minimum and maximum are exact. The median is the 50th percentile with
+    linear interpolation between the two middle values (1, 2, 4, 10 gives 3).
+    With ``approx=True`` it is a sketch estimate whose rank is within
+    ``n / 10000`` of the middle, computed in the same single pass as the
+    extremes. All three are NULL for a column without non-NULL values.
+
+    The profile is computed when this is called (a few aggregate jobs) and
+    returned as a small DataFrame with one row per column.
+    """
+    rows = profile_rows(df, columns, approx, max_slice, materialize)
+    return df.sparkSession.createDataFrame(rows, PROFILE_SCHEMA)
+
+
 # Colour-scale anchors: red at the minimum, yellow at the median, green at the maximum.
 LOW_RGB = (0xAA, 0x00, 0x00)
 MID_RGB = (0xFF, 0xFF, 0x00)
@@ -192,31 +201,22 @@ def color_for(v: Column, lo: Column, mid: Column, hi: Column) -> Column:
 def color_scale(
     df: DataFrame,
     columns: list[str] | None = None,
-    profile: DataFrame | None = None,
     approx: bool = False,
+    materialize: bool = True,
 ) -> DataFrame:
     """Every row of ``df`` plus ``<column>_color`` for each numeric column.
 
     Anchors are each column's minimum, median and maximum (see
     :func:`numeric_column_profile`); a value equal to the median, so every
     value of a constant column, is ``FFFF00``; NULL stays NULL. The anchors
-    are attached as scalar subqueries, so the rows are never joined or
-    shuffled.
+    are computed first and enter the row expressions as constants, so the
+    rows are coloured in one narrow pass with no join or shuffle.
     """
     cols = numeric_columns(df) if columns is None else list(columns)
-    prof = profile if profile is not None else numeric_column_profile(df, cols, approx=approx)
-    anchors = prof.agg(
-        *[
-            F.struct(
-                F.max(F.when(F.col("column_name") == c, F.col("min_value"))).alias("lo"),
-                F.max(F.when(F.col("column_name") == c, F.col("median_value"))).alias("mid"),
-                F.max(F.when(F.col("column_name") == c, F.col("max_value"))).alias("hi"),
-            ).alias(f"_{i}")
-            for i, c in enumerate(cols)
-        ]
-    )
-    out = df
-    for i, c in enumerate(cols):
-        a = anchors.select(F.col(f"_{i}")).scalar()
-        out = out.withColumn(f"{c}_color", color_for(F.col(c), a["lo"], a["mid"], a["hi"]))
+    src = df.checkpoint(eager=True) if materialize and cols and checkpoint_dir(df.sparkSession) else df
+    anchors = {c: (lo, mid, hi) for c, lo, mid, hi in profile_rows(src, cols, approx, materialize=False)}
+    out = src
+    for c in cols:
+        lo, mid, hi = (F.lit(v).cast("double") for v in anchors[c])
+        out = out.withColumn(f"{c}_color", color_for(F.col(c), lo, mid, hi))
     return out

@@ -292,7 +292,7 @@ def color_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_color_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derived.workbook_color_anchors(export.kept_workbook(_t(spark, data_dir)))
+    return derived.workbook_color_anchors(export.workbook_bundle(_t(spark, data_dir)), always=export.ALWAYS_WRITTEN)
 
 
 def rank_within_period(spark: SparkSession, data_dir: str) -> DataFrame:

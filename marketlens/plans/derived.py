@@ -16,6 +16,7 @@ from marketlens.functions.text import currency_text
 from marketlens.functions.time import to_wallclock_timestamp
 from marketlens.operators import frames, histogram, profile, shares
 from marketlens.plans import reports
+from marketlens.session import checkpoint_dir
 from marketlens.sources.tables import Tables
 
 # The price window of the histogram chart.
@@ -69,23 +70,31 @@ def shipping_cost_month_range(
 
 def basket_value_extremes(t: Tables) -> DataFrame:
     """Minimum, interpolated median and maximum order value over delivered orders."""
-    prof = profile.numeric_column_profile(reports.basket_size_vs_value(t), ["total_order_value"])
-    return prof.select("min_value", "median_value", "max_value")
+    (_, lo, mid, hi), = profile.profile_rows(reports.basket_size_vs_value(t), ["total_order_value"])
+    return t.spark.createDataFrame([(lo, mid, hi)], "min_value double, median_value double, max_value double")
 
 
-def workbook_color_anchors(bundle: dict[str, DataFrame], approx: bool = False) -> DataFrame:
-    """Colour-scale anchors for each numeric, non-identifier column of each dataset."""
-    parts = []
+def workbook_color_anchors(
+    bundle: dict[str, DataFrame], always: frozenset[str] = frozenset(), approx: bool = False
+) -> DataFrame:
+    """Colour-scale anchors for each numeric, non-identifier column of each kept dataset.
+
+    A dataset is kept when it has rows or is named in ``always``. Each
+    dataset's numeric columns are computed once into the checkpoint folder,
+    and the emptiness test and profile read that copy.
+    """
+    rows = []
+    spark = None
     for name, df in bundle.items():
+        spark = df.sparkSession
         cols = profile.numeric_columns(df, exclude_ids=True)
-        if cols:
-            prof = profile.numeric_column_profile(df, cols, approx=approx)
-            parts.append(prof.select(F.lit(name).alias("dataset"), "*"))
-    if not parts:
-        spark = next(iter(bundle.values())).sparkSession if bundle else None
-        schema = "dataset string, column_name string, min_value double, median_value double, max_value double"
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        if not cols:
+            continue
+        checkpoint_dir(spark)
+        src = df.select(*cols).checkpoint(eager=True)
+        if name not in always and src.isEmpty():
+            continue
+        for c, lo, mid, hi in profile.profile_rows(src, cols, approx=approx, materialize=False):
+            rows.append((name, c, lo, mid, hi))
+    schema = "dataset string, column_name string, min_value double, median_value double, max_value double"
+    return spark.createDataFrame(rows, schema)
