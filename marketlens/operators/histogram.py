@@ -1,18 +1,21 @@
 """Equal-width histograms over the whole range of a column.
 
-The range comes from one global aggregate, attached to every row as a
-scalar subquery; each row computes its bin locally and the counts are a
-partially aggregated ``groupBy``, so the shuffle carries at most
-``bins`` rows per task. Empty bins come from ``range(bins)``.
+Bins are counted over the distinct values of the column with their
+multiplicities; the per-bin counts are a partially aggregated ``groupBy``,
+so the final shuffle carries at most ``bins`` rows per task. Empty bins come
+from ``range(bins)``.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.numeric import floor_div
+from marketlens.session import checkpoint_dir
 
 
 def _bin_index_decimal(x: Column, lo: Column, hi: Column, bins: int) -> Column:
@@ -28,6 +31,7 @@ def histogram(
     column: str,
     bins: int = 50,
     view: tuple[float, float] | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Counts of ``column`` in ``bins`` equal-width bins spanning its min to max.
 
@@ -39,37 +43,48 @@ def histogram(
     arithmetic. With ``view=(a, b)`` only the bins overlapping ``[a, b]`` are
     returned; the range and counts are those of the whole column. No
     non-NULL value gives no rows.
+
+    The input is reduced once to its distinct values with their counts
+    (partially aggregated, so a value shared by many rows is one row per
+    task), written to the checkpoint folder when ``materialize`` is set, and
+    both the range and the bin counts are read from that smaller set. The
+    range is fetched eagerly: two numbers.
     """
     if bins < 1:
         raise ValueError("bins must be positive")
     dtype = df.schema[column].dataType
     exact = isinstance(dtype, T.DecimalType) and dtype.scale <= 6
     work_type = T.DecimalType(min(38, dtype.precision + 2), max(dtype.scale, 1)) if exact else T.DoubleType()
-    x = F.col(column).cast(work_type)
-    values = df.select(x.alias("x")).filter(F.col("x").isNotNull())
-    half = F.lit(0.5).cast(work_type)
-    bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).select(
-        F.struct(
-            F.when(F.col("lo") == F.col("hi"), F.col("lo") - half).otherwise(F.col("lo")).alias("lo"),
-            F.when(F.col("lo") == F.col("hi"), F.col("hi") + half).otherwise(F.col("hi")).alias("hi"),
-        )
+    spark = df.sparkSession
+    counted = (
+        df.select(F.col(column).cast(work_type).alias("x"))
+        .filter(F.col("x").isNotNull())
+        .groupBy("x")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    edge = bounds.scalar()
-    lo, hi = edge["lo"], edge["hi"]
+    if materialize:
+        checkpoint_dir(spark)
+        counted = counted.checkpoint(eager=True)
+    lo_v, hi_v = counted.agg(F.min("x"), F.max("x")).first()
+    schema = "bin int, bin_lower double, bin_upper double, frequency bigint"
+    if lo_v is None:
+        return spark.createDataFrame([], schema)
+    if lo_v == hi_v:
+        half = Decimal("0.5") if exact else 0.5
+        lo_v, hi_v = lo_v - half, hi_v + half
+    lo, hi = F.lit(lo_v).cast(work_type), F.lit(hi_v).cast(work_type)
     if exact:
         raw = _bin_index_decimal(F.col("x"), lo, hi, bins)
     else:
         raw = F.floor((F.col("x") - lo) * F.lit(float(bins)) / (hi - lo))
     index = F.least(raw.cast("long"), F.lit(bins - 1)).cast("int")
-    counts = values.select(index.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("frequency"))
+    per_bin = counted.groupBy(index.alias("bin")).agg(F.sum("n").alias("frequency"))
     width = (hi - lo) / F.lit(bins)
-    spark = df.sparkSession
     out = (
         spark.range(bins)
         .select(F.col("id").cast("int").alias("bin"))
-        .filter(lo.isNotNull())
-        # counts has at most ``bins`` rows, a bound fixed by the caller
-        .join(F.broadcast(counts), "bin", "left")
+        # per_bin has at most ``bins`` rows, a bound fixed by the caller
+        .join(F.broadcast(per_bin), "bin", "left")
         .select(
             "bin",
             (lo + width * F.col("bin")).cast("double").alias("bin_lower"),
