@@ -17,8 +17,9 @@ explicitly, so the plan is balanced whatever the session settings:
    replicated once per salt. Cold keys keep salt 0 and are not replicated.
 3. Join on ``(key, salt)``.
 
-The result is exactly the inner join: every pair of matching rows meets in
-exactly one salt.
+The result is exactly the plain join: every pair of matching rows meets in
+exactly one salt, and for a semi-join every row of the large side still
+finds all its matches inside its own salt.
 """
 
 from __future__ import annotations
@@ -34,15 +35,19 @@ MAX_SALTS = 512
 def hot_keys(
     df: DataFrame,
     key: str,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    rows_per_task: int = ROWS_PER_TASK,
-    max_salts: int = MAX_SALTS,
+    max_hot_keys: int | None = None,
+    rows_per_task: int | None = None,
+    max_salts: int | None = None,
 ) -> DataFrame:
     """Keys of ``df`` holding at least ``1 / max_hot_keys`` of its rows and more
     than ``rows_per_task`` rows, with the number of salts each needs.
 
-    At most ``max_hot_keys`` rows: ``key, _salts``.
+    At most ``max_hot_keys`` rows: ``key, _salts``. Unset limits take the
+    module defaults.
     """
+    max_hot_keys = MAX_HOT_KEYS if max_hot_keys is None else max_hot_keys
+    rows_per_task = ROWS_PER_TASK if rows_per_task is None else rows_per_task
+    max_salts = MAX_SALTS if max_salts is None else max_salts
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     total = df.agg(F.count(F.col(key))).scalar()
     salts = F.least(F.ceil(F.col("_rows") / F.lit(rows_per_task)), F.lit(max_salts)).cast("int")
@@ -55,15 +60,19 @@ def skew_aware_join(
     big: DataFrame,
     small: DataFrame,
     key: str,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    rows_per_task: int = ROWS_PER_TASK,
-    max_salts: int = MAX_SALTS,
+    how: str = "inner",
+    max_hot_keys: int | None = None,
+    rows_per_task: int | None = None,
+    max_salts: int | None = None,
 ) -> DataFrame:
-    """Inner equi-join of ``big`` and ``small`` on ``key`` with hot keys salted.
+    """Equi-join of ``big`` and ``small`` on ``key`` with hot keys salted.
 
-    ``small`` is the side with few rows per key (a dimension table); it may
-    still be large. Output columns are those of ``big.join(small, key)``.
+    ``how`` is ``"inner"`` or ``"left_semi"``. ``small`` is the side with few
+    rows per key (a dimension table); it may still be large. Output columns
+    are those of ``big.join(small, key, how)``.
     """
+    if how not in ("inner", "left_semi"):
+        raise ValueError("how must be 'inner' or 'left_semi'")
     hot = F.broadcast(hot_keys(big, key, max_hot_keys, rows_per_task, max_salts))
     big_cols = big.columns
     salted_big = big.join(hot, key, "left").withColumn(
@@ -77,4 +86,4 @@ def skew_aware_join(
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
         .drop("_salts")
     )
-    return salted_big.join(salted_small, [key, "_salt"]).drop("_salt")
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -18,7 +18,9 @@ Where a report aggregates, rows are therefore aggregated on the hot join key
 collapses a hot key inside each map task, so the join that follows sees one
 row per key and no task receives a hot group. Sums and counts are linear, so
 multiplying the pre-aggregated values by a key's multiplicity on the other
-side gives exactly the result of joining first.
+side gives exactly the result of joining first. Reports that keep every
+joined row use :func:`~marketlens.operators.joins.skew_aware_join` on those
+keys instead.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import mean_to_hundredths, to_double
 from marketlens.functions.time import MICROS_PER_HUNDREDTH_DAY, elapsed_micros, month_start
+from marketlens.operators.joins import skew_aware_join
 from marketlens.sources.tables import Tables
 
 DELIVERED = "delivered"
@@ -209,8 +212,8 @@ def delivered_lines(t: Tables) -> DataFrame:
     join is an existence test.
     """
     delivered = t.orders.filter(F.col("order_status") == DELIVERED).select("order_id")
-    lines = t.items.select("order_id", "product_id", "price").join(
-        t.products.select("product_id"), "product_id", "left_semi"
+    lines = skew_aware_join(
+        t.items.select("order_id", "product_id", "price"), t.products.select("product_id"), "product_id", "left_semi"
     )
     return delivered.join(lines, "order_id")
 
@@ -232,8 +235,12 @@ def basket_size_vs_value(t: Tables) -> DataFrame:
     delivered counts its lines twice.
     """
     lines = (
-        t.items.select("order_id", "product_id", "price")
-        .join(t.products.select("product_id"), "product_id", "left_semi")
+        skew_aware_join(
+            t.items.select("order_id", "product_id", "price"),
+            t.products.select("product_id"),
+            "product_id",
+            "left_semi",
+        )
         .groupBy("order_id")
         .agg(F.count("product_id").alias("lines"), F.sum("price").alias("value"))
     )
@@ -328,7 +335,7 @@ def order_customer_payments(t: Tables) -> DataFrame:
     )
     customers = t.customers.select("customer_id", "customer_city", "customer_state")
     payments = t.payments.select("order_id", "payment_type", "payment_value")
-    return orders.join(payments, "order_id").join(customers, "customer_id")
+    return skew_aware_join(orders.join(payments, "order_id"), customers, "customer_id")
 
 
 def orders_sample(t: Tables, n: int = 1000) -> DataFrame:

@@ -114,3 +114,22 @@ def test_smallest_folder_runs_every_report(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     for query, stmt in CASES[:14]:
         _check(spark, d, query, S.sql_text(stmt))
+
+
+SALTED = ["join_inner", "join_lookup_chain", "join_existence", "delivered_item_prices", "basket_size_vs_value",
+          "orders_sample", "limit_rows", "price_histogram"]
+
+
+@pytest.mark.parametrize("query", SALTED)
+def test_salted_joins_give_the_same_rows(spark, data_root, monkeypatch, query):
+    """With tiny limits many keys count as hot and are salted; results must not change."""
+    from marketlens.operators import joins
+
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 200)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(joins, "MAX_SALTS", 7)
+    stmt = dict(CASES)[query]
+    d = os.path.join(data_root, "odd")
+    hot = joins.hot_keys(catalog.load_tables(spark, d).items, "seller_id").count()
+    assert hot > 0
+    _check(spark, d, query, S.sql_text(stmt))
