@@ -17,6 +17,10 @@ explicitly, so the plan is balanced whatever the session settings:
    replicated once per salt. Cold keys keep salt 0 and are not replicated.
 3. Join on ``(key, salt)``.
 
+When the large side reads less than ``SALT_MIN_BYTES`` of input (Catalyst's
+file-size statistics, known before any job runs), no key can be large
+enough to matter and the plain join is returned.
+
 The result is exactly the plain join: every pair of matching rows meets in
 exactly one salt, and for a semi-join every row of the large side still
 finds all its matches inside its own salt.
@@ -30,6 +34,24 @@ from pyspark.sql import functions as F
 MAX_HOT_KEYS = 1_000
 ROWS_PER_TASK = 2_000_000
 MAX_SALTS = 512
+# Below this estimated input size no single key can make a straggler task,
+# so the join is planned as a plain one (the threshold adaptive execution
+# also uses to call a partition skewed).
+SALT_MIN_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Bytes of the inputs ``df`` reads, from Catalyst's file-size statistics.
+
+    Sums the estimates of the plan's leaves (the scans) rather than taking
+    the estimate of the whole plan, which multiplies input sizes at every
+    join. None when no estimate is available.
+    """
+    try:
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    except Exception:
+        return None
 
 
 def hot_keys(
@@ -73,6 +95,9 @@ def skew_aware_join(
     """
     if how not in ("inner", "left_semi"):
         raise ValueError("how must be 'inner' or 'left_semi'")
+    size = estimated_bytes(big)
+    if size is not None and size < SALT_MIN_BYTES:
+        return big.join(small, key, how)
     hot = F.broadcast(hot_keys(big, key, max_hot_keys, rows_per_task, max_salts))
     big_cols = big.columns
     salted_big = big.join(hot, key, "left").withColumn(

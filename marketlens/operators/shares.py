@@ -1,9 +1,10 @@
 """Shares of a total: percentages, major/minor splits and the long-tail roll-up.
 
 The inputs are aggregated distributions (one row per category with a count),
-so they are small; the totals they need are attached as scalar subqueries,
-which Spark evaluates once and inlines, with no join and no shuffle of the
-rows.
+so they are small. The totals they need are attached as scalar subqueries,
+which Spark evaluates once and inlines, with no join against the rows; the
+pie roll-up, which needs the total in several places, takes it from one
+window over the distribution instead, so the whole roll-up is a single job.
 """
 
 from __future__ import annotations
@@ -96,7 +97,11 @@ def long_tail_rollup(
     order. Slice counts are small: at most ``100 / min_percent`` keys are
     kept, so numbering them with one ordered window is cheap.
     """
-    shares = percent_of_total(df, value)
+    # One row per key: an unpartitioned window over the distribution is small.
+    total = F.sum(value).over(Window.partitionBy()).cast("double")
+    shares = df.withColumn("_total", total).withColumn(
+        "percent", F.try_divide(F.col(value).cast("double"), F.col("_total")) * F.lit(100.0)
+    )
     kept = shares.filter(F.col("percent") >= F.lit(float(min_percent))).select(
         none_text(key).alias("slice"),
         F.lit(False).alias("is_other"),
@@ -112,9 +117,10 @@ def long_tail_rollup(
     folded = members.agg(
         F.count(F.lit(1)).alias("_members"),
         F.sum(value).cast("long").alias("value"),
+        F.first("_total").alias("_total"),
         F.array_join(F.transform(F.sort_array(F.collect_list(entry)), lambda e: e["line"]), "\n").alias("_lines"),
     )
-    other_percent = F.try_divide(F.col("value").cast("double"), _total(df, value).cast("double")) * F.lit(100.0)
+    other_percent = F.try_divide(F.col("value").cast("double"), F.col("_total")) * F.lit(100.0)
     folded = (
         folded.filter(F.col("_members") > 0)
         .withColumn("percent", other_percent)

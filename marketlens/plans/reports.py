@@ -335,7 +335,7 @@ def order_customer_payments(t: Tables) -> DataFrame:
     )
     customers = t.customers.select("customer_id", "customer_city", "customer_state")
     payments = t.payments.select("order_id", "payment_type", "payment_value")
-    return skew_aware_join(orders.join(payments, "order_id"), customers, "customer_id")
+    return skew_aware_join(orders, customers, "customer_id").join(payments, "order_id")
 
 
 def orders_sample(t: Tables, n: int = 1000) -> DataFrame:

@@ -168,7 +168,8 @@ def test_month_range_is_inclusive_and_drops_null(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left_semi"])
 @pytest.mark.parametrize("rows_per_task", [1, 3, 10**9])
-def test_skew_aware_join_equals_plain_join(spark, rows_per_task, how):
+def test_skew_aware_join_equals_plain_join(spark, monkeypatch, rows_per_task, how):
+    monkeypatch.setattr(joins, "SALT_MIN_BYTES", 0)
     rng = random.Random(3)
     # key 1 is hot: a third of the rows
     big = [(1 if i % 3 == 0 else rng.randint(2, 40), i) for i in range(600)] + [(None, -1)]
@@ -181,3 +182,11 @@ def test_skew_aware_join_equals_plain_join(spark, rows_per_task, how):
     if rows_per_task == 3:
         hot = joins.hot_keys(b, "k", max_hot_keys=10, rows_per_task=3).collect()
         assert [r.k for r in hot] == [1]
+
+
+def test_small_inputs_skip_salting(spark):
+    b = spark.range(100).withColumnRenamed("id", "k")
+    s = spark.range(10).withColumnRenamed("id", "k")
+    assert 0 < joins.estimated_bytes(b) < joins.SALT_MIN_BYTES
+    plan = joins.skew_aware_join(b, s, "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" not in plan

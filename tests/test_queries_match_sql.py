@@ -125,6 +125,7 @@ def test_salted_joins_give_the_same_rows(spark, data_root, monkeypatch, query):
     """With tiny limits many keys count as hot and are salted; results must not change."""
     from marketlens.operators import joins
 
+    monkeypatch.setattr(joins, "SALT_MIN_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 200)
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 2)
     monkeypatch.setattr(joins, "MAX_SALTS", 7)
