@@ -219,3 +219,44 @@ def delivery_days_rounded(t: Tables) -> DataFrame:
 def order_month_labels(t: Tables) -> DataFrame:
     """``yyyy-MM`` label of each order's purchase month."""
     return t.orders.select("order_id", month_label("order_purchase_timestamp").alias("month_label"))
+
+
+# ---------------------------------------------------------------- data quality
+
+# Spellings of a status that mean the same status: read as the key.
+STATUS_SYNONYMS = {"cancelled": "canceled"}
+
+
+def normalised_status(c: str = "order_status"):
+    """Status trimmed of spaces and lower-cased, with British ``cancelled`` read as ``canceled``."""
+    base = F.lower(F.trim(F.col(c)))
+    out = base
+    for variant, canonical in STATUS_SYNONYMS.items():
+        out = F.when(base == F.lit(variant), F.lit(canonical)).otherwise(out)
+    return out
+
+
+def status_spelling_variants(t: Tables) -> DataFrame:
+    """Stored spellings of each order status, with their share of that status.
+
+    One row per stored status: ``normalised_status``, the stored
+    ``order_status``, its ``status_count``, ``share_of_status`` (percent of
+    the rows of its normalised status) and ``is_canonical`` (stored exactly
+    as the normalised form, the spelling the reports match). It sizes what
+    the exact-match reports leave out. The ranking window runs over the
+    aggregated distribution, one small partition per normalised status.
+    """
+    from pyspark.sql import Window
+
+    dist = t.orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("status_count"))
+    norm = dist.withColumn("normalised_status", normalised_status())
+    per_status = Window.partitionBy("normalised_status")
+    return norm.select(
+        "normalised_status",
+        "order_status",
+        "status_count",
+        (F.col("status_count").cast("double") / F.sum("status_count").over(per_status).cast("double") * 100).alias(
+            "share_of_status"
+        ),
+        F.coalesce(F.col("order_status") == F.col("normalised_status"), F.lit(False)).alias("is_canonical"),
+    )

@@ -268,6 +268,10 @@ def currency_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.shipping_cost_labels(_t(spark, data_dir))
 
 
+def status_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.status_spelling_variants(_t(spark, data_dir))
+
+
 # ---------------------------------------------------------------- chart datasets
 
 

@@ -70,6 +70,7 @@ CASES = [
     ("month_range_filter", "shipping_cost_month_range"),
     ("sales_time_frames", "sales_time_frames"),
     ("sales_frames_month_range", "sales_frames_month_range"),
+    ("status_spelling_variants", "status_spelling_variants"),
 ]
 
 BUNDLE_CASES = [
