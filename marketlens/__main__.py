@@ -13,7 +13,6 @@ The session comes from ``SparkSession.builder.getOrCreate()``, so
 from __future__ import annotations
 
 import argparse
-import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -26,12 +25,7 @@ _JOBS = {"report_export", "report_manifest", "workbook_export", "chart_datasets_
 
 
 def _queries() -> list[str]:
-    names = []
-    for name in catalog.__all__:
-        f = getattr(catalog, name)
-        if inspect.isfunction(f) and f.__module__ == catalog.__name__ and name not in _JOBS:
-            names.append(name)
-    return sorted(names)
+    return [name for name in catalog.__all__ if name not in _JOBS]
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import profile, shares
 from marketlens.plans import basics, derived, export, reports
 from marketlens.session import fresh_folder
-from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.sql import STATUS_COUNT_SQL, run_sql
 from marketlens.sources.tables import load_tables, read_table, table_path
 
@@ -317,4 +316,8 @@ def sales_frames_month_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.sales_frames_month_range(_t(spark, data_dir))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "SCHEMAS"}]
+__all__ = sorted(
+    name
+    for name, value in dict(globals()).items()
+    if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
+)

@@ -185,12 +185,3 @@ def workbook_manifest(t: Tables, output_dir: str, fmt: str = "csv") -> DataFrame
     written = export_bundle(workbook_bundle(t), output_dir, fmt, always=ALWAYS_WRITTEN)
     return manifest_table(t.spark, written)
 
-
-def kept_workbook(t: Tables) -> "OrderedDict[str, DataFrame]":
-    """The workbook datasets that the export would write (empty ones dropped).
-
-    Checks emptiness with ``isEmpty``, one small job per dataset.
-    """
-    return OrderedDict(
-        (name, df) for name, df in workbook_bundle(t).items() if name in ALWAYS_WRITTEN or not df.isEmpty()
-    )
