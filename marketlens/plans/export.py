@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections import OrderedDict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -128,6 +129,7 @@ def export_bundle(
     output_dir: str,
     fmt: str = "csv",
     always: frozenset[str] | None = None,
+    parallelism: int = 4,
 ) -> list[Written]:
     """Write each dataset of ``bundle`` under ``output_dir``.
 
@@ -136,11 +138,22 @@ def export_bundle(
     replaces any earlier output of that name) and, found empty by its
     observed count, its just-written folder is removed. Computing each
     dataset once this way avoids an extra emptiness pass over the inputs.
+
+    The datasets are independent, so up to ``parallelism`` of them are
+    written at once as concurrent Spark jobs; positions follow bundle order
+    whatever order the jobs finish in.
     """
-    out: list[Written] = []
-    for name, df in bundle.items():
+    items = list(bundle.items())
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int, str]:
+        name, df = item
         path = os.path.join(output_dir, name)
-        rows = write_dataset(df, path, fmt)
+        return name, write_dataset(df, path, fmt), path
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(items)))) as pool:
+        results = list(pool.map(write, items))
+    out: list[Written] = []
+    for (name, rows, path), (_, df) in zip(results, items):
         if always is not None and rows == 0 and name not in always:
             _remove_own_output(df.sparkSession, path)
             continue
