@@ -260,3 +260,77 @@ def status_spelling_variants(t: Tables) -> DataFrame:
         ),
         F.coalesce(F.col("order_status") == F.col("normalised_status"), F.lit(False)).alias("is_canonical"),
     )
+
+
+ORDERS_COLUMNS_ALL = (
+    "order_id",
+    "customer_id",
+    "order_status",
+    "order_purchase_timestamp",
+    "order_approved_at",
+    "order_delivered_carrier_date",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+)
+
+
+def latest_order_rows(t: Tables) -> DataFrame:
+    """One row per order id: the re-sent delivered row when there is one.
+
+    An order exported again with status ``delivered`` and a delivery date
+    carries two different rows; this keeps the delivered one, collapses exact
+    repeats, and otherwise keeps the row with the latest delivery, approval
+    and purchase times (then the largest remaining values), so the choice is
+    the same on every run. It is a ``max`` over a struct per order id, a
+    partially aggregated ``groupBy``: even an id repeated across a large
+    share of the rows is collapsed inside each map task.
+    """
+    o = t.orders
+    preferred = ((F.col("order_status") == DELIVERED) & F.col("order_delivered_customer_date").isNotNull()).cast("int")
+    rank_cols = [
+        "order_delivered_customer_date",
+        "order_delivered_carrier_date",
+        "order_approved_at",
+        "order_purchase_timestamp",
+        "order_estimated_delivery_date",
+        "order_status",
+        "customer_id",
+    ]
+    best = F.max(F.struct(preferred.alias("_preferred"), *[F.col(c) for c in rank_cols]))
+    return (
+        o.groupBy("order_id")
+        .agg(best.alias("_best"))
+        .select("order_id", *[F.col(f"_best.{c}").alias(c) for c in ORDERS_COLUMNS_ALL if c != "order_id"])
+        .select(*ORDERS_COLUMNS_ALL)
+    )
+
+
+def delivery_delay_by_seller_state(t: Tables, min_lines: int = 50) -> DataFrame:
+    """Mean days between actual and estimated delivery per seller state, per order line.
+
+    Lines of orders (any status) with a delivery date, joined to their
+    listed sellers; each line weighs once per listing of its seller. States
+    need ``min_lines`` joined lines; the mean skips orders without an
+    estimate and is rounded half away from zero to 2 places. Lines are
+    summed per seller before the seller join, so the hot seller is one row
+    when it meets the sellers table. Largest delay first.
+    """
+    from marketlens.functions.numeric import mean_to_hundredths
+
+    orders = t.orders.filter(F.col("order_delivered_customer_date").isNotNull()).select(
+        "order_id", elapsed_micros("order_delivered_customer_date", "order_estimated_delivery_date").alias("micros")
+    )
+    per_seller = (
+        orders.join(t.items.select("order_id", "seller_id"), "order_id")
+        .groupBy("seller_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.count("micros").alias("timed"), F.sum("micros").alias("micros"))
+    )
+    per_state = (
+        per_seller.join(t.sellers.select("seller_id", "seller_state"), "seller_id")
+        .groupBy("seller_state")
+        .agg(F.sum("lines").alias("lines"), F.sum("timed").alias("timed"), F.sum("micros").alias("micros"))
+        .filter(F.col("lines") >= F.lit(min_lines))
+    )
+    return per_state.select(
+        "seller_state", mean_to_hundredths("micros", "timed", MICROS_PER_HUNDREDTH_DAY).alias("avg_delay_days")
+    ).orderBy(F.col("avg_delay_days").desc_nulls_first())

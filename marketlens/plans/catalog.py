@@ -271,6 +271,14 @@ def status_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return basics.status_spelling_variants(_t(spark, data_dir))
 
 
+def latest_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.latest_order_rows(_t(spark, data_dir))
+
+
+def delivery_delay_by_seller_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.delivery_delay_by_seller_state(_t(spark, data_dir))
+
+
 # ---------------------------------------------------------------- chart datasets
 
 

@@ -71,6 +71,8 @@ CASES = [
     ("sales_time_frames", "sales_time_frames"),
     ("sales_frames_month_range", "sales_frames_month_range"),
     ("status_spelling_variants", "status_spelling_variants"),
+    ("latest_order_rows", "latest_order_rows"),
+    ("delivery_delay_by_seller_state", "delivery_delay_by_seller_state"),
 ]
 
 BUNDLE_CASES = [

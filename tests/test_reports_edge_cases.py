@@ -262,3 +262,34 @@ def test_decimal_prices_are_summed_exactly(spark):
              for i in range(10)]
     t = tables(spark, shop_orders=orders, order_items=items)
     assert reports.monthly_sales(t).collect()[0][1] == 1.0
+
+
+def test_latest_order_rows_prefers_the_resent_delivered_row(spark):
+    from marketlens.plans import basics
+
+    first = {"order_id": 1, "customer_id": 5, "order_status": "shipped",
+             "order_purchase_timestamp": ts("2022-01-01 10:00:00")}
+    resent = dict(first, order_status="delivered", order_delivered_customer_date=ts("2022-01-09 10:00:00"))
+    other = {"order_id": 2, "customer_id": 6, "order_status": "canceled"}
+    t = tables(spark, shop_orders=[first, resent, first, other, other])
+    got = {r.order_id: r.order_status for r in basics.latest_order_rows(t).collect()}
+    assert got == {1: "delivered", 2: "canceled"}
+
+
+def test_seller_state_delay_weighs_lines_per_listing(spark):
+    from marketlens.plans import basics
+
+    orders = [{"order_id": 1, "order_status": "canceled",
+               "order_delivered_customer_date": ts("2022-01-03 00:00:00"),
+               "order_estimated_delivery_date": ts("2022-01-02 00:00:00")},
+              {"order_id": 2, "order_status": "delivered",
+               "order_delivered_customer_date": ts("2022-01-01 00:00:00"),
+               "order_estimated_delivery_date": ts("2022-01-02 00:00:00")}]
+    items = [{"order_id": 1, "order_item_id": 1, "product_id": 1, "seller_id": 7},
+             {"order_id": 2, "order_item_id": 1, "product_id": 1, "seller_id": 8}]
+    # seller 8 is listed twice, under two states
+    sellers = [{"seller_id": 7, "seller_state": "AA"}, {"seller_id": 8, "seller_state": "AA"},
+               {"seller_id": 8, "seller_state": "BB"}]
+    t = tables(spark, shop_orders=orders, order_items=items, sellers=sellers)
+    got = sorted(basics.delivery_delay_by_seller_state(t, min_lines=1).collect())
+    assert got == [("AA", 0.0), ("BB", -1.0)]
