@@ -73,3 +73,63 @@ def test_sorted_reports_come_sorted(spark, data_root):
     assert [(-r[1], r[0]) for r in cats] == sorted((-r[1], r[0]) for r in cats)
     top = catalog.top_k(spark, d).collect()
     assert [(-r[1], r[0]) for r in top] == sorted((-r[1], r[0]) for r in top)
+
+
+def test_salting_spreads_a_hot_key_over_tasks(spark, monkeypatch):
+    """A key holding a third of the rows lands in several join tasks, not one."""
+    from pyspark.sql import functions as F
+
+    from marketlens.operators import joins
+
+    monkeypatch.setattr(joins, "SALT_MIN_BYTES", 0)
+    big = spark.range(300_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).alias("k"), "id"
+    )
+    small = spark.range(1, 1000).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    old_bc = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # plan both joins as on large data: shuffled, not broadcast by size
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = joins.skew_aware_join(big, small, "k", rows_per_task=20_000)
+        per_task = (
+            joined.filter("k = 1").groupBy(F.spark_partition_id().alias("p")).count().collect()
+        )
+        plain = big.join(small, "k").filter("k = 1").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old_bc)
+    assert sum(r["count"] for r in per_task) == 100_000
+    assert len(plain) == 1
+    assert len(per_task) > 1 and max(r["count"] for r in per_task) < 100_000
+
+
+@pytest.mark.parametrize("name", ["monthly_sales_by_state", "delivery_time_by_state", "agg_group_keys"])
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, name):
+    d = os.path.join(data_root, "odd")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        a = sorted(getattr(catalog, name)(spark, d).collect(), key=str)
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        b = sorted(getattr(catalog, name)(spark, d).collect(), key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert a == b
+
+
+def test_command_line_lists_queries():
+    import subprocess
+    import sys
+
+    out = subprocess.run(
+        [sys.executable, "-m", "marketlens", "list"],
+        capture_output=True,
+        text=True,
+        timeout=120,
+        cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+    )
+    assert out.returncode == 0
+    names = out.stdout.split()
+    assert "monthly_sales_by_state" in names and "workbook_export" not in names
