@@ -7,10 +7,12 @@ straggler task holding a tenth of the table. Spark's adaptive execution can
 split a skewed partition at run time; :func:`skew_aware_join` does it
 explicitly, so the plan is balanced whatever the session settings:
 
-1. Count rows per key on the large side (a partially aggregated ``groupBy``)
-   and keep the *hot* keys, those holding at least ``1 / max_hot_keys`` of
-   the rows. There can be at most ``max_hot_keys`` of them, so this list has a
-   proven size bound and is broadcast.
+1. Count rows per key on the large side (a partially aggregated ``groupBy``,
+   on a seeded sample of about ``HOT_KEY_SAMPLE_BYTES`` of input when the
+   side is larger) and keep the *hot* keys, those holding at least
+   ``1 / max_hot_keys`` of the rows. There can be at most ``max_hot_keys`` of
+   them, so this list has a proven size bound and is broadcast. Which keys
+   are salted only affects balance, never the result.
 2. Each hot key gets ``ceil(rows / rows_per_task)`` salts. Rows of the large
    side take a salt from a hash of the whole row (stable when a task is
    re-run after an executor loss); matching rows of the other side are
@@ -34,12 +36,20 @@ from pyspark.sql import functions as F
 MAX_HOT_KEYS = 1_000
 ROWS_PER_TASK = 2_000_000
 MAX_SALTS = 512
+# Hot keys are counted on a sample of about this much input; on smaller
+# inputs every row is counted.
+HOT_KEY_SAMPLE_BYTES = 1024 * 1024 * 1024
+# Fixed seed, so a recomputed sample (after an executor loss) is the same.
+SAMPLE_SEED = 17
 # Below this estimated input size no single key can make a straggler task,
 # so the join is planned as a plain one (the threshold adaptive execution
 # also uses to call a partition skewed).
 SALT_MIN_BYTES = 256 * 1024 * 1024
 
 
+_UNKNOWN_SIZE = 2**63 - 1
+
+
 def estimated_bytes(df: DataFrame) -> int | None:
     """Bytes of the inputs ``df`` reads, from Catalyst's file-size statistics.
 
@@ -49,9 +59,13 @@ def estimated_bytes(df: DataFrame) -> int | None:
     """
     try:
         leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-        return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+        sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
     except Exception:
         return None
+    # Relations without statistics report Spark's default size (the largest long).
+    if not sizes or any(size >= _UNKNOWN_SIZE for size in sizes):
+        return None
+    return sum(sizes)
 
 
 def hot_keys(
@@ -70,8 +84,13 @@ def hot_keys(
     max_hot_keys = MAX_HOT_KEYS if max_hot_keys is None else max_hot_keys
     rows_per_task = ROWS_PER_TASK if rows_per_task is None else rows_per_task
     max_salts = MAX_SALTS if max_salts is None else max_salts
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = df.agg(F.count(F.col(key))).scalar()
+    size = estimated_bytes(df)
+    fraction = 1.0 if not size or size <= HOT_KEY_SAMPLE_BYTES else HOT_KEY_SAMPLE_BYTES / size
+    keys = df.select(key).filter(F.col(key).isNotNull())
+    if fraction < 1.0:
+        keys = keys.sample(fraction=fraction, seed=SAMPLE_SEED)
+    counts = keys.groupBy(key).agg((F.count(F.lit(1)) / F.lit(fraction)).alias("_rows"))
+    total = keys.agg(F.count(F.lit(1)) / F.lit(fraction)).scalar()
     salts = F.least(F.ceil(F.col("_rows") / F.lit(rows_per_task)), F.lit(max_salts)).cast("int")
     return counts.filter(
         (F.col("_rows") * F.lit(max_hot_keys) >= total) & (F.col("_rows") > F.lit(rows_per_task))

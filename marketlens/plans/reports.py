@@ -124,11 +124,12 @@ def canceled_by_category(t: Tables, k: int = 10) -> DataFrame:
     Counts lines, not orders; local names sharing a translation merge.
     Highest count first, ties by name.
     """
-    canceled = t.orders.filter(F.col("order_status") == CANCELED).select("order_id")
+    canceled = _multiplicity(t.orders.filter(F.col("order_status") == CANCELED), "order_id")
+    lines = t.items.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
     lines_per_product = (
-        canceled.join(t.items.select("order_id", "product_id"), "order_id")
+        canceled.join(lines, "order_id")
         .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("lines"))
+        .agg(F.sum(F.col("n") * F.col("_mult")).alias("lines"))
     )
     per_category = (
         lines_per_product.join(t.products.select("product_id", "product_category_name"), "product_id")
@@ -183,13 +184,21 @@ def monthly_shipping_cost(t: Tables) -> DataFrame:
     lines twice. Weighted per line, rounded to cents from the exact mean.
     Orders without a purchase time form a NULL month, sorted last.
     """
-    delivered = t.orders.filter(F.col("order_status") == DELIVERED).select(
-        "order_id", month_start("order_purchase_timestamp").alias("month")
+    delivered = (
+        t.orders.filter(F.col("order_status") == DELIVERED)
+        .groupBy("order_id", month_start("order_purchase_timestamp").alias("month"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    lines = t.items.groupBy("order_id", "seller_id").agg(
+        F.count("freight_value").alias("n"), F.sum("freight_value").alias("freight")
     )
     per_seller_month = (
-        delivered.join(t.items.select("order_id", "seller_id", "freight_value"), "order_id")
+        delivered.join(lines, "order_id")
         .groupBy("seller_id", "month")
-        .agg(F.count("freight_value").alias("n"), F.sum("freight_value").alias("freight"))
+        .agg(
+            F.sum(F.col("n") * F.col("_rows")).alias("n"),
+            F.sum(F.col("freight") * F.col("_rows")).alias("freight"),
+        )
     )
     per_month = (
         per_seller_month.join(_multiplicity(t.sellers, "seller_id"), "seller_id")
@@ -215,7 +224,7 @@ def delivered_lines(t: Tables) -> DataFrame:
     lines = skew_aware_join(
         t.items.select("order_id", "product_id", "price"), t.products.select("product_id"), "product_id", "left_semi"
     )
-    return delivered.join(lines, "order_id")
+    return skew_aware_join(lines, delivered, "order_id").select("order_id", "product_id", "price")
 
 
 def delivered_item_prices(t: Tables, exact: bool = False) -> DataFrame:
@@ -262,12 +271,16 @@ def payment_type_counts(t: Tables) -> DataFrame:
     Counts payments (split payments each count), most frequent first.
     Payments are counted per (customer, type) before the customer join.
     """
-    per_customer = (
+    orders = (
         t.orders.filter(F.col("customer_id").isNotNull())
-        .select("order_id", "customer_id")
-        .join(t.payments.select("order_id", "payment_type"), "order_id")
+        .groupBy("order_id", "customer_id")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    payments = t.payments.groupBy("order_id", "payment_type").agg(F.count(F.lit(1)).alias("_pays"))
+    per_customer = (
+        orders.join(payments, "order_id")
         .groupBy("customer_id", "payment_type")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum(F.col("_rows") * F.col("_pays")).alias("n"))
     )
     return (
         per_customer.join(_multiplicity(t.customers, "customer_id"), "customer_id")
@@ -282,11 +295,9 @@ def payment_values(t: Tables) -> DataFrame:
 
     An order stored twice doubles its payments.
     """
-    return (
-        t.payments.filter(F.col("payment_value").isNotNull())
-        .select("order_id", "payment_value")
-        .join(t.orders.select("order_id"), "order_id")
-        .select(to_double("payment_value").alias("payment_value"))
+    payments = t.payments.filter(F.col("payment_value").isNotNull()).select("order_id", "payment_value")
+    return skew_aware_join(payments, t.orders.select("order_id"), "order_id").select(
+        to_double("payment_value").alias("payment_value")
     )
 
 
@@ -294,15 +305,14 @@ def freight_vs_payment(t: Tables) -> DataFrame:
     """Line freight against payment value for every line-payment pair of an order.
 
     An order with m lines, n payments and r stored rows gives m x n x r
-    pairs. All three inputs are joined on ``order_id``, so they share one
-    hash partitioning and each is shuffled once.
+    pairs. All three inputs are joined on ``order_id``; an order with a very
+    large share of the lines is salted over several tasks.
     """
     items = t.items.filter(F.col("freight_value").isNotNull()).select("order_id", "freight_value")
     payments = t.payments.filter(F.col("payment_value").isNotNull()).select("order_id", "payment_value")
-    return (
-        items.join(payments, "order_id")
-        .join(t.orders.select("order_id"), "order_id")
-        .select(to_double("freight_value").alias("freight_value"), to_double("payment_value").alias("payment_value"))
+    pairs = skew_aware_join(items, payments, "order_id")
+    return skew_aware_join(pairs, t.orders.select("order_id"), "order_id").select(
+        to_double("freight_value").alias("freight_value"), to_double("payment_value").alias("payment_value")
     )
 
 
@@ -335,7 +345,7 @@ def order_customer_payments(t: Tables) -> DataFrame:
     )
     customers = t.customers.select("customer_id", "customer_city", "customer_state")
     payments = t.payments.select("order_id", "payment_type", "payment_value")
-    return skew_aware_join(orders, customers, "customer_id").join(payments, "order_id")
+    return skew_aware_join(skew_aware_join(orders, customers, "customer_id"), payments, "order_id")
 
 
 def orders_sample(t: Tables, n: int = 1000) -> DataFrame:
@@ -358,19 +368,31 @@ def orders_sample(t: Tables, n: int = 1000) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _timed_lines(t: Tables) -> DataFrame:
-    orders = t.orders.filter(F.col("order_purchase_timestamp").isNotNull()).select(
-        "order_id", "customer_id", month_start("order_purchase_timestamp").alias("month")
+def _sales_per_order(t: Tables) -> DataFrame:
+    """Summed line price per order id (NULL when every price is NULL)."""
+    return t.items.groupBy("order_id").agg(F.sum("price").alias("sales"))
+
+
+def _timed_orders(orders: DataFrame, *keys: str) -> DataFrame:
+    """Orders with a purchase time, counted per ``order_id``, ``month`` and ``keys``."""
+    return (
+        orders.filter(F.col("order_purchase_timestamp").isNotNull())
+        .groupBy("order_id", *keys, month_start("order_purchase_timestamp").alias("month"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    return orders.join(t.items.select("order_id", "price"), "order_id")
 
 
 def monthly_sales(t: Tables) -> DataFrame:
-    """Summed line price per purchase month, all statuses, freight excluded."""
+    """Summed line price per purchase month, all statuses, freight excluded.
+
+    Lines are summed per order and order rows counted per order before the
+    join, so the join meets one row per order on each side.
+    """
     return (
-        _timed_lines(t)
+        _timed_orders(t.orders)
+        .join(_sales_per_order(t), "order_id")
         .groupBy("month")
-        .agg(F.round(F.sum("price"), 2).alias("total_sales"))
+        .agg(F.round(F.sum(F.col("sales") * F.col("_rows")), 2).alias("total_sales"))
         .select("month", to_double("total_sales").alias("total_sales"))
         .orderBy(F.col("month").asc_nulls_last())
     )
@@ -379,15 +401,17 @@ def monthly_sales(t: Tables) -> DataFrame:
 def monthly_sales_by_state(t: Tables) -> DataFrame:
     """Summed line price per purchase month and customer state.
 
-    Sales are summed per (customer, month) before the customer join, so the
-    hot customer account is one row per month by the time it meets the
-    customers table. Month ascending, then sales descending with NULL first.
+    Lines are summed per order and orders counted per (order, customer,
+    month) before they meet; sales are then summed per (customer, month)
+    before the customer join, so the hot customer account is one row per
+    month by the time it meets the customers table. Month ascending, then
+    sales descending with NULL first.
     """
     per_customer = (
-        _timed_lines(t)
-        .filter(F.col("customer_id").isNotNull())
+        _timed_orders(t.orders.filter(F.col("customer_id").isNotNull()), "customer_id")
+        .join(_sales_per_order(t), "order_id")
         .groupBy("customer_id", "month")
-        .agg(F.sum("price").alias("sales"))
+        .agg(F.sum(F.col("sales") * F.col("_rows")).alias("sales"))
     )
     return (
         per_customer.join(t.customers.select("customer_id", "customer_state"), "customer_id")

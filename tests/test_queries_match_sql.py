@@ -119,7 +119,8 @@ def test_smallest_folder_runs_every_report(spark, data_root):
         _check(spark, d, query, S.sql_text(stmt))
 
 
-SALTED = ["join_inner", "join_lookup_chain", "join_existence", "delivered_item_prices", "basket_size_vs_value",
+SALTED = ["join_inner", "join_lookup_chain", "join_existence", "join_fanout", "payment_values", "freight_vs_payment",
+          "delivered_item_prices", "basket_size_vs_value",
           "orders_sample", "limit_rows", "price_histogram"]
 
 
@@ -137,3 +138,21 @@ def test_salted_joins_give_the_same_rows(spark, data_root, monkeypatch, query):
     hot = joins.hot_keys(catalog.load_tables(spark, d).items, "seller_id").count()
     assert hot > 0
     _check(spark, d, query, S.sql_text(stmt))
+
+
+@pytest.mark.parametrize("query", ["join_existence", "freight_vs_payment", "orders_sample"])
+def test_sampled_hot_key_detection_gives_the_same_rows(spark, data_root, monkeypatch, query):
+    """Hot keys found on a sample of the input; results must not change."""
+    from marketlens.operators import joins
+
+    monkeypatch.setattr(joins, "SALT_MIN_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE_BYTES", 100_000)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 50)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
+    d = os.path.join(data_root, "odd")
+    items = catalog.load_tables(spark, d).items
+    assert joins.estimated_bytes(items) > 100_000
+    hot = [r.seller_id for r in joins.hot_keys(items, "seller_id").collect()]
+    top = items.groupBy("seller_id").count().orderBy("count", ascending=False).first().seller_id
+    assert top in hot
+    _check(spark, d, query, S.sql_text(dict(CASES)[query]))
