@@ -311,10 +311,11 @@ def delivery_delay_by_seller_state(t: Tables, min_lines: int = 50) -> DataFrame:
     Lines of orders (any status) with a delivery date, joined to their
     listed sellers; each line weighs once per listing of its seller. States
     need ``min_lines`` joined lines; the mean skips orders without an
-    estimate and is rounded half away from zero to 2 places. Orders and
-    lines are counted per order before they meet, and lines summed per
-    seller before the seller join, so neither a hot order nor the hot
-    seller reaches a join as more than one row. Largest delay first.
+    estimate and is rounded half away from zero to 2 places. Orders are
+    summed per order id before they meet the lines (a salted join, for an
+    order with a very large share of lines), and lines are summed per
+    seller before the seller join, so the hot seller is one row when it
+    meets the sellers table. Largest delay first.
     """
     from marketlens.functions.numeric import mean_to_hundredths
 
@@ -327,15 +328,10 @@ def delivery_delay_by_seller_state(t: Tables, min_lines: int = 50) -> DataFrame:
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("rows"), F.count("micros").alias("timed"), F.sum("micros").alias("micros"))
     )
-    lines = t.items.groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("n"))
     per_seller = (
-        orders.join(lines, "order_id")
+        skew_aware_join(t.items.select("order_id", "seller_id"), orders, "order_id")
         .groupBy("seller_id")
-        .agg(
-            F.sum(F.col("n") * F.col("rows")).alias("lines"),
-            F.sum(F.col("n") * F.col("timed")).alias("timed"),
-            F.sum(F.col("n") * F.col("micros")).alias("micros"),
-        )
+        .agg(F.sum("rows").alias("lines"), F.sum("timed").alias("timed"), F.sum("micros").alias("micros"))
     )
     per_state = (
         per_seller.join(t.sellers.select("seller_id", "seller_state"), "seller_id")

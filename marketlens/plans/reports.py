@@ -18,9 +18,14 @@ Where a report aggregates, rows are therefore aggregated on the hot join key
 collapses a hot key inside each map task, so the join that follows sees one
 row per key and no task receives a hot group. Sums and counts are linear, so
 multiplying the pre-aggregated values by a key's multiplicity on the other
-side gives exactly the result of joining first. Reports that keep every
-joined row use :func:`~marketlens.operators.joins.skew_aware_join` on those
-keys instead.
+side gives exactly the result of joining first.
+
+Joins on ``order_id`` meet the same treatment from the order side: orders
+are first counted per order id (and output key), so repeated copies of an
+order are one row. The line or payment side stays as it is and goes through
+:func:`~marketlens.operators.joins.skew_aware_join`, which salts an order id
+holding a large share of the rows; the same join serves the reports that
+keep every joined row.
 """
 
 from __future__ import annotations
@@ -125,11 +130,10 @@ def canceled_by_category(t: Tables, k: int = 10) -> DataFrame:
     Highest count first, ties by name.
     """
     canceled = _multiplicity(t.orders.filter(F.col("order_status") == CANCELED), "order_id")
-    lines = t.items.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
     lines_per_product = (
-        canceled.join(lines, "order_id")
+        skew_aware_join(t.items.select("order_id", "product_id"), canceled, "order_id")
         .groupBy("product_id")
-        .agg(F.sum(F.col("n") * F.col("_mult")).alias("lines"))
+        .agg(F.sum("_mult").alias("lines"))
     )
     per_category = (
         lines_per_product.join(t.products.select("product_id", "product_category_name"), "product_id")
@@ -189,15 +193,13 @@ def monthly_shipping_cost(t: Tables) -> DataFrame:
         .groupBy("order_id", month_start("order_purchase_timestamp").alias("month"))
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    lines = t.items.groupBy("order_id", "seller_id").agg(
-        F.count("freight_value").alias("n"), F.sum("freight_value").alias("freight")
-    )
+    lines = t.items.select("order_id", "seller_id", "freight_value")
     per_seller_month = (
-        delivered.join(lines, "order_id")
+        skew_aware_join(lines, delivered, "order_id")
         .groupBy("seller_id", "month")
         .agg(
-            F.sum(F.col("n") * F.col("_rows")).alias("n"),
-            F.sum(F.col("freight") * F.col("_rows")).alias("freight"),
+            F.sum(F.when(F.col("freight_value").isNotNull(), F.col("_rows")).otherwise(0)).alias("n"),
+            F.sum(F.col("freight_value") * F.col("_rows")).alias("freight"),
         )
     )
     per_month = (
@@ -276,11 +278,11 @@ def payment_type_counts(t: Tables) -> DataFrame:
         .groupBy("order_id", "customer_id")
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    payments = t.payments.groupBy("order_id", "payment_type").agg(F.count(F.lit(1)).alias("_pays"))
+    payments = t.payments.select("order_id", "payment_type")
     per_customer = (
-        orders.join(payments, "order_id")
+        skew_aware_join(payments, orders, "order_id")
         .groupBy("customer_id", "payment_type")
-        .agg(F.sum(F.col("_rows") * F.col("_pays")).alias("n"))
+        .agg(F.sum("_rows").alias("n"))
     )
     return (
         per_customer.join(_multiplicity(t.customers, "customer_id"), "customer_id")

@@ -121,7 +121,8 @@ def test_smallest_folder_runs_every_report(spark, data_root):
 
 SALTED = ["join_inner", "join_lookup_chain", "join_existence", "join_fanout", "payment_values", "freight_vs_payment",
           "delivered_item_prices", "basket_size_vs_value",
-          "orders_sample", "limit_rows", "price_histogram"]
+          "orders_sample", "limit_rows", "price_histogram", "canceled_by_category", "monthly_shipping_cost",
+          "payment_type_counts", "delivery_delay_by_seller_state"]
 
 
 @pytest.mark.parametrize("query", SALTED)
