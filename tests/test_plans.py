@@ -6,13 +6,9 @@ import pytest
 
 from marketlens.plans import catalog
 
-LAZY = [
-    "delivery_delay_by_state", "canceled_by_category", "order_status_distribution", "monthly_shipping_cost",
-    "delivered_item_prices", "basket_size_vs_value", "payment_type_counts", "top_categories_by_revenue",
-    "delivery_time_by_state", "monthly_sales", "payment_values", "freight_vs_payment", "orders_sample",
-    "monthly_sales_by_state", "join_inner", "join_existence", "join_lookup_chain", "join_fanout",
-    "long_tail_rollup", "price_histogram", "color_scale", "sales_time_frames", "agg_having",
-]
+# Every query except the jobs that write datasets.
+WRITERS = {"report_export", "report_manifest", "workbook_export", "chart_datasets_export"}
+LAZY = [name for name in catalog.__all__ if name not in WRITERS]
 
 
 def _plan(df):
@@ -133,3 +129,19 @@ def test_command_line_lists_queries():
     assert out.returncode == 0
     names = out.stdout.split()
     assert "monthly_sales_by_state" in names and "workbook_export" not in names
+
+
+@pytest.mark.parametrize(
+    "name", ["delivery_delay_by_state", "monthly_shipping_cost", "round_half_up", "long_tail_rollup", "agg_avg"]
+)
+def test_results_do_not_depend_on_ansi_mode(spark, data_root, name):
+    d = os.path.join(data_root, "odd")
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        a = sorted(getattr(catalog, name)(spark, d).collect(), key=str)
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        b = sorted(getattr(catalog, name)(spark, d).collect(), key=str)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert a == b
