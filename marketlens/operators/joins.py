@@ -68,6 +68,21 @@ def estimated_bytes(df: DataFrame) -> int | None:
     return sum(sizes)
 
 
+# Largest lookup, by Catalyst's file-size estimate, that is broadcast by name.
+BROADCAST_MAX_BYTES = 8 * 1024 * 1024
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when its inputs are known to be small.
+
+    Above ``max_bytes`` (or without an estimate) it is returned unmarked and
+    Spark plans the join from sizes, including at run time.
+    """
+    limit = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= limit else df
+
+
 def hot_keys(
     df: DataFrame,
     key: str,

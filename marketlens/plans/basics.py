@@ -20,7 +20,7 @@ from marketlens.functions.time import (
     month_label,
     month_start,
 )
-from marketlens.operators.joins import skew_aware_join
+from marketlens.operators.joins import broadcast_if_small, skew_aware_join
 from marketlens.plans.reports import DELIVERED, order_customer_payments
 from marketlens.sources.tables import Tables
 
@@ -82,7 +82,7 @@ def line_categories(t: Tables) -> DataFrame:
     """Order lines with the English name of their product's category."""
     lines = t.items.select("order_id", "order_item_id", "product_id")
     products = t.products.select("product_id", "product_category_name")
-    translation = F.broadcast(t.translation.select("product_category_name", "product_category_name_english"))
+    translation = broadcast_if_small(t.translation.select("product_category_name", "product_category_name_english"))
     return (
         skew_aware_join(lines, products, "product_id")
         .join(translation, "product_category_name")

@@ -11,7 +11,8 @@ Two traits of the data shape the plans:
   orders, one seller ships about a tenth of all lines, some products are far
   more popular than others);
 * the lookup tables (customers, sellers, products) grow with the data, so
-  only the fixed-size category translation is broadcast by name.
+  only the category translation is broadcast by name, and only after a size
+  check; everything else is left to Spark's size-based planning.
 
 Where a report aggregates, rows are therefore aggregated on the hot join key
 (together with the output key) *before* that join. Partial aggregation
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import mean_to_hundredths, to_double
 from marketlens.functions.time import MICROS_PER_HUNDREDTH_DAY, elapsed_micros, month_start
-from marketlens.operators.joins import skew_aware_join
+from marketlens.operators.joins import broadcast_if_small, skew_aware_join
 from marketlens.sources.tables import Tables
 
 DELIVERED = "delivered"
@@ -48,8 +49,8 @@ def _multiplicity(df: DataFrame, key: str, name: str = "_mult") -> DataFrame:
 
 
 def _translation(t: Tables) -> DataFrame:
-    # Fixed-size lookup (one row per local category name): safe to broadcast.
-    return F.broadcast(t.translation.select("product_category_name", "product_category_name_english"))
+    # One row per local category name: a small lookup, broadcast after a size check.
+    return broadcast_if_small(t.translation.select("product_category_name", "product_category_name_english"))
 
 
 # --------------------------------------------------------------------------

@@ -71,7 +71,3 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
-
-# The category lookup has a fixed size (one row per local category name), so
-# it is the one table that is always safe to broadcast.
-FIXED_SIZE_TABLES: frozenset[str] = frozenset({"category_translation"})

@@ -190,3 +190,16 @@ def test_small_inputs_skip_salting(spark):
     assert 0 < joins.estimated_bytes(b) < joins.SALT_MIN_BYTES
     plan = joins.skew_aware_join(b, s, "k")._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" not in plan
+
+
+def test_broadcast_only_small_lookups(spark, monkeypatch):
+    lookup = spark.range(10).withColumnRenamed("id", "k")
+    rows = spark.range(1000).withColumnRenamed("id", "k")
+
+    def hint(df):
+        return "strategy=broadcast" in rows.join(df, "k")._jdf.queryExecution().optimizedPlan().toString()
+
+    assert hint(joins.broadcast_if_small(lookup))
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 10)
+    assert joins.broadcast_if_small(lookup) is lookup
+    assert not hint(joins.broadcast_if_small(lookup))
