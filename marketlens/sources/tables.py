@@ -126,6 +126,19 @@ class Tables:
     paths: dict[str, str] = field(default_factory=dict)
     frames: dict[str, DataFrame] = field(default_factory=dict)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str | None = None, **names: str) -> "Tables":
+        """Tables registered in the session catalog, conformed to their schemas.
+
+        Each table is ``<database>.<name>`` unless ``names`` maps a table to
+        another catalog name, e.g. ``shop_orders="raw.orders_v2"``.
+        """
+        frames = {}
+        for name in TABLE_NAMES:
+            ident = names.get(name) or (f"{database}.{name}" if database else name)
+            frames[name] = conform(spark.table(ident), SCHEMAS[name], name)
+        return cls(spark, frames=frames)
+
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         """Wrap existing DataFrames; each is conformed to its declared schema."""

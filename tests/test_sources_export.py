@@ -125,3 +125,14 @@ def test_bundle_drops_empty_sheets_keeping_order(spark):
         ("payment_analysis", 1), ("order_values", 2), ("orders_sample", 3)
     ]
     assert F is not None
+
+
+def test_tables_from_catalog(spark, data_root):
+    from marketlens.sources.tables import Tables
+
+    d = os.path.join(data_root, "sf0.001")
+    t = load_tables(spark, d)
+    t.register_views()
+    from_views = Tables.from_catalog(spark)
+    assert from_views.customers.schema == SCHEMAS["customers"]
+    assert sorted(reports.monthly_sales(from_views).collect()) == sorted(reports.monthly_sales(t).collect())
