@@ -203,3 +203,22 @@ def test_broadcast_only_small_lookups(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 10)
     assert joins.broadcast_if_small(lookup) is lookup
     assert not hint(joins.broadcast_if_small(lookup))
+
+
+def test_sketch_median_query_is_within_rank_error(spark, data_root):
+    import os
+
+    from marketlens.plans import catalog
+
+    d = os.path.join(data_root, "sf0.01")
+    got = {r.column_name: r for r in catalog.numeric_column_profile_approx(spark, d).collect()}
+    basket = catalog.basket_size_vs_value(spark, d).collect()
+    for col in ("product_count", "total_order_value"):
+        values = sorted(float(r[col]) for r in basket if r[col] is not None)
+        n = len(values)
+        med = got[col].median_value
+        below = sum(1 for v in values if v < med)
+        upto = sum(1 for v in values if v <= med)
+        assert med in set(values)
+        assert below - 0.01 * n <= n / 2 <= upto + 0.01 * n
+        assert (got[col].min_value, got[col].max_value) == (values[0], values[-1])
