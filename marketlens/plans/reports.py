@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import mean_to_hundredths, to_double
 from marketlens.functions.time import MICROS_PER_HUNDREDTH_DAY, elapsed_micros, month_start
-from marketlens.operators.joins import broadcast_if_small, skew_aware_join
+from marketlens.operators.joins import broadcast_if_small, estimated_bytes, skew_aware_join
 from marketlens.sources.tables import Tables
 
 DELIVERED = "delivered"
@@ -351,14 +351,50 @@ def order_customer_payments(t: Tables) -> DataFrame:
     return skew_aware_join(skew_aware_join(orders, customers, "customer_id"), payments, "order_id")
 
 
+def first_joined_order_ids(t: Tables, n: int) -> DataFrame:
+    """The ``n`` smallest order ids that have a customer and a payment.
+
+    Works on id columns only: orders with a known customer (a salted
+    semi-join, since one account places many orders), restricted to ids that
+    have a payment (payments reduced to distinct ids first, so an order with
+    many payments is one row), then a per-task top-n merged once. At most
+    ``n`` rows.
+    """
+    with_customer = skew_aware_join(
+        t.orders.select("order_id", "customer_id"), t.customers.select("customer_id"), "customer_id", "left_semi"
+    ).select("order_id")
+    paid = t.payments.select("order_id").distinct()
+    return with_customer.join(paid, "order_id", "left_semi").distinct().orderBy("order_id").limit(n)
+
+
+# Inputs (by Catalyst's file-size estimate) from which the order sample first
+# narrows the orders to its candidate ids instead of joining every row.
+SAMPLE_BY_IDS_MIN_BYTES = 1024 * 1024 * 1024
+
+
 def orders_sample(t: Tables, n: int = 1000) -> DataFrame:
     """The first ``n`` order-customer-payment rows in a fixed order, NULLs last.
 
     Sorted by order, payment type and value, then the remaining columns, so
-    the sample is the same on every run. Planned as a per-task top-n merged
-    once, so no task sorts more than its own rows.
+    the sample is the same on every run. Because the order id comes first,
+    the sample can only hold the ``n`` smallest order ids that have a joined
+    row. On large inputs those ids (at most ``n``, so safe to broadcast) are
+    found from id columns alone and only their rows are joined and sorted;
+    on small inputs, where the extra jobs cost more than they save, every
+    row is joined and a per-task top-n is merged once. Both give the same rows.
     """
-    joined = order_customer_payments(t)
+    size = estimated_bytes(t.orders.select("order_id"))
+    size = None if size is None else size + (estimated_bytes(t.payments.select("order_id")) or 0)
+    if size is not None and size < SAMPLE_BY_IDS_MIN_BYTES:
+        joined = order_customer_payments(t)
+    else:
+        ids = F.broadcast(first_joined_order_ids(t, n))
+        orders = t.orders.join(ids, "order_id", "left_semi").select(
+            "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date"
+        )
+        payments = t.payments.join(ids, "order_id", "left_semi").select("order_id", "payment_type", "payment_value")
+        customers = t.customers.select("customer_id", "customer_city", "customer_state")
+        joined = orders.join(payments, "order_id").join(customers, "customer_id")
     return (
         joined.orderBy(*[F.col(c).asc_nulls_last() for c in ORDERS_SAMPLE_ORDER])
         .limit(n)

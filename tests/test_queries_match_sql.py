@@ -157,3 +157,15 @@ def test_sampled_hot_key_detection_gives_the_same_rows(spark, data_root, monkeyp
     top = items.groupBy("seller_id").count().orderBy("count", ascending=False).first().seller_id
     assert top in hot
     _check(spark, d, query, S.sql_text(dict(CASES)[query]))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_order_sample_through_candidate_ids(spark, data_root, monkeypatch, folder):
+    """The id-first plan for large inputs returns the same sample."""
+    from marketlens.plans import reports
+
+    monkeypatch.setattr(reports, "SAMPLE_BY_IDS_MIN_BYTES", 0)
+    d = os.path.join(data_root, folder)
+    _check(spark, d, "orders_sample", S.sql_text("orders_sample"))
+    t = catalog.load_tables(spark, d)
+    assert reports.first_joined_order_ids(t, 10).count() == 10
