@@ -21,7 +21,7 @@ from marketlens.functions.time import (
     month_start,
 )
 from marketlens.operators.joins import broadcast_if_small, skew_aware_join
-from marketlens.plans.reports import DELIVERED, order_customer_payments
+from marketlens.plans.reports import DELIVERED, candidate_sample_rows
 from marketlens.sources.tables import Tables
 
 ORDER_COLUMNS = (
@@ -178,8 +178,11 @@ def limited_join_row_count(t: Tables, n: int = 1000) -> DataFrame:
     """Rows kept when the order-customer-payment join is cut to ``n`` rows without an order.
 
     Which rows survive an unordered limit is arbitrary; their number is not.
+    The limit is taken over rows that include the first ``n`` by order id
+    (on large inputs only those order ids are joined), which holds at least
+    as many rows as the limit keeps.
     """
-    return order_customer_payments(t).limit(n).agg(F.count(F.lit(1)).alias("row_count"))
+    return candidate_sample_rows(t, n).limit(n).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 # ---------------------------------------------------------------- per-row expressions

@@ -372,31 +372,39 @@ def first_joined_order_ids(t: Tables, n: int) -> DataFrame:
 SAMPLE_BY_IDS_MIN_BYTES = 1024 * 1024 * 1024
 
 
+def candidate_sample_rows(t: Tables, n: int) -> DataFrame:
+    """Order-customer-payment rows that include the first ``n`` in order-id order.
+
+    On large inputs only the rows of the ``n`` smallest joined order ids (at
+    most ``n`` ids, so safe to broadcast), found from id columns alone; they
+    hold at least ``min(n, all joined rows)`` rows. On small inputs, where
+    the extra jobs cost more than they save, all joined rows.
+    """
+    size = estimated_bytes(t.orders.select("order_id"))
+    size = None if size is None else size + (estimated_bytes(t.payments.select("order_id")) or 0)
+    if size is not None and size < SAMPLE_BY_IDS_MIN_BYTES:
+        return order_customer_payments(t)
+    ids = F.broadcast(first_joined_order_ids(t, n))
+    orders = t.orders.join(ids, "order_id", "left_semi").select(
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date"
+    )
+    payments = t.payments.join(ids, "order_id", "left_semi").select("order_id", "payment_type", "payment_value")
+    customers = t.customers.select("customer_id", "customer_city", "customer_state")
+    return orders.join(payments, "order_id").join(customers, "customer_id")
+
+
 def orders_sample(t: Tables, n: int = 1000) -> DataFrame:
     """The first ``n`` order-customer-payment rows in a fixed order, NULLs last.
 
     Sorted by order, payment type and value, then the remaining columns, so
     the sample is the same on every run. Because the order id comes first,
-    the sample can only hold the ``n`` smallest order ids that have a joined
-    row. On large inputs those ids (at most ``n``, so safe to broadcast) are
-    found from id columns alone and only their rows are joined and sorted;
-    on small inputs, where the extra jobs cost more than they save, every
-    row is joined and a per-task top-n is merged once. Both give the same rows.
+    the sample can only hold rows of the ``n`` smallest joined order ids, so
+    only those are joined on large inputs (see
+    :func:`candidate_sample_rows`); the sort is a per-task top-n merged once.
     """
-    size = estimated_bytes(t.orders.select("order_id"))
-    size = None if size is None else size + (estimated_bytes(t.payments.select("order_id")) or 0)
-    if size is not None and size < SAMPLE_BY_IDS_MIN_BYTES:
-        joined = order_customer_payments(t)
-    else:
-        ids = F.broadcast(first_joined_order_ids(t, n))
-        orders = t.orders.join(ids, "order_id", "left_semi").select(
-            "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date"
-        )
-        payments = t.payments.join(ids, "order_id", "left_semi").select("order_id", "payment_type", "payment_value")
-        customers = t.customers.select("customer_id", "customer_city", "customer_state")
-        joined = orders.join(payments, "order_id").join(customers, "customer_id")
     return (
-        joined.orderBy(*[F.col(c).asc_nulls_last() for c in ORDERS_SAMPLE_ORDER])
+        candidate_sample_rows(t, n)
+        .orderBy(*[F.col(c).asc_nulls_last() for c in ORDERS_SAMPLE_ORDER])
         .limit(n)
         .select(*[to_double(c).alias(c) if c == "payment_value" else F.col(c) for c in ORDERS_SAMPLE_COLUMNS])
     )

@@ -167,5 +167,6 @@ def test_order_sample_through_candidate_ids(spark, data_root, monkeypatch, folde
     monkeypatch.setattr(reports, "SAMPLE_BY_IDS_MIN_BYTES", 0)
     d = os.path.join(data_root, folder)
     _check(spark, d, "orders_sample", S.sql_text("orders_sample"))
+    _check(spark, d, "limit_rows", S.sql_text("limited_join_row_count"))
     t = catalog.load_tables(spark, d)
     assert reports.first_joined_order_ids(t, 10).count() == 10

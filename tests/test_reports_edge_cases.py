@@ -293,3 +293,22 @@ def test_seller_state_delay_weighs_lines_per_listing(spark):
     t = tables(spark, shop_orders=orders, order_items=items, sellers=sellers)
     got = sorted(basics.delivery_delay_by_seller_state(t, min_lines=1).collect())
     assert got == [("AA", 0.0), ("BB", -1.0)]
+
+
+def test_limit_count_is_smaller_of_n_and_joined_rows(spark, monkeypatch):
+    from marketlens.plans import basics
+
+    orders = [{"order_id": i, "customer_id": 1, "order_status": "x"} for i in (1, 2)]
+    customers = [{"customer_id": 1, "customer_state": "AA"}]
+    payments = [
+        {"order_id": 1, "payment_sequential": s, "payment_type": "voucher", "payment_installments": 1,
+         "payment_value": 1}
+        for s in (1, 2)
+    ] + [{"order_id": 2, "payment_sequential": 1, "payment_type": "voucher", "payment_installments": 1,
+          "payment_value": 1}]
+    t = tables(spark, shop_orders=orders, customers=customers, order_payments=payments)
+    for min_bytes in (reports.SAMPLE_BY_IDS_MIN_BYTES, 0):
+        monkeypatch.setattr(reports, "SAMPLE_BY_IDS_MIN_BYTES", min_bytes)
+        assert basics.limited_join_row_count(t, 1000).collect()[0][0] == 3
+        assert basics.limited_join_row_count(t, 2).collect()[0][0] == 2
+        assert basics.limited_join_row_count(t, 1).collect()[0][0] == 1
