@@ -8,10 +8,10 @@ declaratively, so Catalyst pushes them into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import hundredths, rounded_quotient, to_double
+from marketlens.functions.numeric import hundredths, mean_to_hundredths, rounded_quotient, to_double
 from marketlens.functions.time import (
     MICROS_PER_HUNDREDTH_DAY,
     elapsed_micros,
@@ -249,8 +249,6 @@ def status_spelling_variants(t: Tables) -> DataFrame:
     the exact-match reports leave out. The ranking window runs over the
     aggregated distribution, one small partition per normalised status.
     """
-    from pyspark.sql import Window
-
     dist = t.orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("status_count"))
     norm = dist.withColumn("normalised_status", normalised_status())
     per_status = Window.partitionBy("normalised_status")
@@ -320,8 +318,6 @@ def delivery_delay_by_seller_state(t: Tables, min_lines: int = 50) -> DataFrame:
     seller before the seller join, so the hot seller is one row when it
     meets the sellers table. Largest delay first.
     """
-    from marketlens.functions.numeric import mean_to_hundredths
-
     orders = (
         t.orders.filter(F.col("order_delivered_customer_date").isNotNull())
         .select(

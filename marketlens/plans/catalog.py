@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import profile, shares
+from marketlens.operators import frames, profile, shares
 from marketlens.plans import basics, derived, export, reports
 from marketlens.session import fresh_folder
 from marketlens.sources.sql import STATUS_COUNT_SQL, run_sql
@@ -307,9 +307,7 @@ def workbook_color_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_within_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    from marketlens.operators.frames import rank_within_period as rank
-
-    return rank(reports.monthly_sales_by_state(_t(spark, data_dir)))
+    return frames.rank_within_period(reports.monthly_sales_by_state(_t(spark, data_dir)))
 
 
 def month_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
