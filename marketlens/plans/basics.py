@@ -341,3 +341,41 @@ def delivery_delay_by_seller_state(t: Tables, min_lines: int = 50) -> DataFrame:
     return per_state.select(
         "seller_state", mean_to_hundredths("micros", "timed", MICROS_PER_HUNDREDTH_DAY).alias("avg_delay_days")
     ).orderBy(F.col("avg_delay_days").desc_nulls_first())
+
+
+def late_delivery_share_by_state(t: Tables) -> DataFrame:
+    """Share of delivered orders that arrived after their estimate, per purchase month and customer state.
+
+    Orders with status exactly ``delivered``, a delivery date, an estimate
+    and a purchase time. ``delivered_orders`` counts joined rows (a customer
+    listed twice counts its orders twice), ``late_orders`` those delivered
+    strictly after the estimate, ``late_share`` is their percentage. Orders
+    are counted per (customer, month) before the customer join, so the hot
+    account is one row per month when it meets the customers table. Month
+    ascending, then state.
+    """
+    orders = t.orders.filter(
+        (F.col("order_status") == DELIVERED)
+        & F.col("order_delivered_customer_date").isNotNull()
+        & F.col("order_estimated_delivery_date").isNotNull()
+        & F.col("order_purchase_timestamp").isNotNull()
+        & F.col("customer_id").isNotNull()
+    )
+    late = (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).cast("long")
+    per_customer = orders.groupBy("customer_id", month_start("order_purchase_timestamp").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(late).alias("late")
+    )
+    per_state = (
+        per_customer.join(t.customers.select("customer_id", "customer_state"), "customer_id")
+        .groupBy("month", "customer_state")
+        .agg(F.sum("n").cast("long").alias("delivered_orders"), F.sum("late").cast("long").alias("late_orders"))
+    )
+    return per_state.select(
+        "month",
+        "customer_state",
+        "delivered_orders",
+        "late_orders",
+        (F.col("late_orders").cast("double") / F.col("delivered_orders").cast("double") * F.lit(100.0)).alias(
+            "late_share"
+        ),
+    ).orderBy(F.col("month").asc_nulls_last(), F.col("customer_state").asc_nulls_first())

@@ -279,6 +279,10 @@ def delivery_delay_by_seller_state(spark: SparkSession, data_dir: str) -> DataFr
     return basics.delivery_delay_by_seller_state(_t(spark, data_dir))
 
 
+def late_delivery_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.late_delivery_share_by_state(_t(spark, data_dir))
+
+
 # ---------------------------------------------------------------- chart datasets
 
 

@@ -73,6 +73,7 @@ CASES = [
     ("status_spelling_variants", "status_spelling_variants"),
     ("latest_order_rows", "latest_order_rows"),
     ("delivery_delay_by_seller_state", "delivery_delay_by_seller_state"),
+    ("late_delivery_share_by_state", "late_delivery_share_by_state"),
 ]
 
 BUNDLE_CASES = [

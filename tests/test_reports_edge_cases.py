@@ -312,3 +312,20 @@ def test_limit_count_is_smaller_of_n_and_joined_rows(spark, monkeypatch):
         assert basics.limited_join_row_count(t, 1000).collect()[0][0] == 3
         assert basics.limited_join_row_count(t, 2).collect()[0][0] == 2
         assert basics.limited_join_row_count(t, 1).collect()[0][0] == 1
+
+
+def test_late_share_counts_strictly_late_and_listings(spark):
+    from marketlens.plans import basics
+
+    base = {"customer_id": 1, "order_status": "delivered", "order_purchase_timestamp": ts("2022-04-02 08:00:00"),
+            "order_estimated_delivery_date": ts("2022-04-10 00:00:00")}
+    orders = [
+        dict(base, order_id=1, order_delivered_customer_date=ts("2022-04-10 00:00:00")),  # on the estimate
+        dict(base, order_id=2, order_delivered_customer_date=ts("2022-04-10 00:00:01")),  # one second late
+        dict(base, order_id=3, order_delivered_customer_date=None),
+        dict(base, order_id=4, order_status="Delivered", order_delivered_customer_date=ts("2022-05-01 00:00:00")),
+    ]
+    customers = [{"customer_id": 1, "customer_state": "AA"}, {"customer_id": 1, "customer_state": "AA"}]
+    t = tables(spark, shop_orders=orders, customers=customers)
+    (row,) = basics.late_delivery_share_by_state(t).collect()
+    assert (row.customer_state, row.delivered_orders, row.late_orders, row.late_share) == ("AA", 4, 2, 50.0)
