@@ -183,11 +183,11 @@ def agg_having(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agg_global_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shares.global_total(reports.order_status_distribution(_t(spark, data_dir)))
+    return shares.global_total(reports.order_status_distribution(_t(spark, data_dir), sort=False))
 
 
 def agg_ordered_concat(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shares.ordered_concat(reports.order_status_distribution(_t(spark, data_dir)))
+    return shares.ordered_concat(reports.order_status_distribution(_t(spark, data_dir), sort=False))
 
 
 def agg_min_median_max(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,19 +198,19 @@ def agg_min_median_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shares.threshold_split(reports.order_status_distribution(_t(spark, data_dir)))
+    return shares.threshold_split(reports.order_status_distribution(_t(spark, data_dir), sort=False))
 
 
 def percent_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shares.percent_of_total(reports.order_status_distribution(_t(spark, data_dir)))
+    return shares.percent_of_total(reports.order_status_distribution(_t(spark, data_dir), sort=False))
 
 
 def append_summary_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shares.append_summary_row(reports.order_status_distribution(_t(spark, data_dir)))
+    return shares.append_summary_row(reports.order_status_distribution(_t(spark, data_dir), sort=False))
 
 
 def share_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shares.share_labels(reports.order_status_distribution(_t(spark, data_dir)))
+    return shares.share_labels(reports.order_status_distribution(_t(spark, data_dir), sort=False))
 
 
 def long_tail_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,7 +311,7 @@ def workbook_color_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_within_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frames.rank_within_period(reports.monthly_sales_by_state(_t(spark, data_dir)))
+    return frames.rank_within_period(reports.monthly_sales_by_state(_t(spark, data_dir), sort=False))
 
 
 def month_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:

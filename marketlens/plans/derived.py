@@ -25,7 +25,7 @@ PRICE_VIEW = (0.0, 500.0)
 
 def status_shares(t: Tables, min_percent: float = 3.0) -> DataFrame:
     """Pie slices of the order status distribution, small statuses folded into Other."""
-    return shares.long_tail_rollup(reports.order_status_distribution(t), min_percent=min_percent)
+    return shares.long_tail_rollup(reports.order_status_distribution(t, sort=False), min_percent=min_percent)
 
 
 def price_histogram(t: Tables, bins: int = 50, view: tuple[float, float] | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def price_histogram(t: Tables, bins: int = 50, view: tuple[float, float] | None
 
 def sales_time_frames(t: Tables) -> DataFrame:
     """Monthly sales per state as one ranked ``yyyy-MM`` frame per month."""
-    return frames.time_frames(reports.monthly_sales_by_state(t))
+    return frames.time_frames(reports.monthly_sales_by_state(t, sort=False))
 
 
 def sales_frames_month_range(
@@ -45,7 +45,7 @@ def sales_frames_month_range(
 
     The range is applied after ranking, so ranks stay those of the whole frame.
     """
-    framed = frames.time_frames(reports.monthly_sales_by_state(t), keep_period=True)
+    framed = frames.time_frames(reports.monthly_sales_by_state(t, sort=False), keep_period=True)
     return frames.month_range_filter(framed, first_month, last_month).drop("month")
 
 
@@ -65,7 +65,9 @@ def shipping_cost_month_range(
     t: Tables, first_month: str | dt.date = "2022-01-01", last_month: str | dt.date = "2022-12-01"
 ) -> DataFrame:
     """Monthly shipping cost for the months in ``[first_month, last_month]``, month ascending."""
-    return frames.month_range_filter(reports.monthly_shipping_cost(t), first_month, last_month).orderBy("month")
+    return frames.month_range_filter(reports.monthly_shipping_cost(t, sort=False), first_month, last_month).orderBy(
+        "month"
+    )
 
 
 def basket_value_extremes(t: Tables) -> DataFrame:

@@ -173,21 +173,22 @@ def top_categories_by_revenue(t: Tables, k: int = 10) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def order_status_distribution(t: Tables) -> DataFrame:
-    """Rows per order status exactly as stored, most frequent first."""
-    return (
-        t.orders.groupBy("order_status")
-        .agg(F.count(F.lit(1)).alias("status_count"))
-        .orderBy(F.col("status_count").desc())
-    )
+def order_status_distribution(t: Tables, sort: bool = True) -> DataFrame:
+    """Rows per order status exactly as stored, most frequent first.
 
+    ``sort=False`` skips the global sort for callers that do not need it.
+    """
+    out = t.orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("status_count"))
+    return out.orderBy(F.col("status_count").desc()) if sort else out
 
-def monthly_shipping_cost(t: Tables) -> DataFrame:
+
+def monthly_shipping_cost(t: Tables, sort: bool = True) -> DataFrame:
     """Mean freight per line of delivered orders per purchase month.
 
     Only lines whose seller is listed; a seller listed twice counts its
     lines twice. Weighted per line, rounded to cents from the exact mean.
-    Orders without a purchase time form a NULL month, sorted last.
+    Orders without a purchase time form a NULL month, sorted last
+    (``sort=False`` skips the global sort).
     """
     delivered = (
         t.orders.filter(F.col("order_status") == DELIVERED)
@@ -211,9 +212,8 @@ def monthly_shipping_cost(t: Tables) -> DataFrame:
             F.sum(F.col("freight") * F.col("_mult")).alias("freight"),
         )
     )
-    return per_month.select(
-        "month", mean_to_hundredths(F.col("freight") * 100, "n").alias("avg_shipping_cost")
-    ).orderBy(F.col("month").asc_nulls_last())
+    out = per_month.select("month", mean_to_hundredths(F.col("freight") * 100, "n").alias("avg_shipping_cost"))
+    return out.orderBy(F.col("month").asc_nulls_last()) if sort else out
 
 
 def delivered_lines(t: Tables) -> DataFrame:
@@ -445,14 +445,15 @@ def monthly_sales(t: Tables) -> DataFrame:
     )
 
 
-def monthly_sales_by_state(t: Tables) -> DataFrame:
+def monthly_sales_by_state(t: Tables, sort: bool = True) -> DataFrame:
     """Summed line price per purchase month and customer state.
 
     Lines are summed per order and orders counted per (order, customer,
     month) before they meet; sales are then summed per (customer, month)
     before the customer join, so the hot customer account is one row per
     month by the time it meets the customers table. Month ascending, then
-    sales descending with NULL first.
+    sales descending with NULL first; ``sort=False`` skips the global sort
+    for callers that rank within months anyway.
     """
     per_customer = (
         _timed_orders(t.orders.filter(F.col("customer_id").isNotNull()), "customer_id")
@@ -460,10 +461,10 @@ def monthly_sales_by_state(t: Tables) -> DataFrame:
         .groupBy("customer_id", "month")
         .agg(F.sum(F.col("sales") * F.col("_rows")).alias("sales"))
     )
-    return (
+    out = (
         per_customer.join(t.customers.select("customer_id", "customer_state"), "customer_id")
         .groupBy("month", "customer_state")
         .agg(F.round(F.sum("sales"), 2).alias("total_sales"))
         .select("month", "customer_state", to_double("total_sales").alias("total_sales"))
-        .orderBy(F.col("month").asc_nulls_last(), F.col("total_sales").desc_nulls_first())
     )
+    return out.orderBy(F.col("month").asc_nulls_last(), F.col("total_sales").desc_nulls_first()) if sort else out
