@@ -379,3 +379,38 @@ def late_delivery_share_by_state(t: Tables) -> DataFrame:
             "late_share"
         ),
     ).orderBy(F.col("month").asc_nulls_last(), F.col("customer_state").asc_nulls_first())
+
+
+def repeat_customer_share(t: Tables) -> DataFrame:
+    """Share of customers with more than one order in a purchase month, per customer state.
+
+    A customer is counted in a month when it has an order with a purchase
+    time, and is a repeat customer when it has at least two distinct order
+    ids that month (copies of one order do not count). Customers count once
+    per state they are listed under. Distinct orders are counted per
+    (customer, month) with partial aggregation, so the hot account is one row
+    per month before it meets the customers table. Month ascending, then state.
+    """
+    per_customer = (
+        t.orders.filter(F.col("order_purchase_timestamp").isNotNull() & F.col("customer_id").isNotNull())
+        .groupBy("customer_id", month_start("order_purchase_timestamp").alias("month"))
+        .agg(F.countDistinct("order_id").alias("orders"))
+    )
+    states = t.customers.select("customer_id", "customer_state").distinct()
+    per_state = (
+        per_customer.join(states, "customer_id")
+        .groupBy("month", "customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.sum((F.col("orders") >= 2).cast("long")).alias("repeat_customers"),
+        )
+    )
+    return per_state.select(
+        "month",
+        "customer_state",
+        "customers",
+        F.col("repeat_customers").cast("long").alias("repeat_customers"),
+        (F.col("repeat_customers").cast("double") / F.col("customers").cast("double") * F.lit(100.0)).alias(
+            "repeat_share"
+        ),
+    ).orderBy(F.col("month").asc_nulls_last(), F.col("customer_state").asc_nulls_first())

@@ -283,6 +283,10 @@ def late_delivery_share_by_state(spark: SparkSession, data_dir: str) -> DataFram
     return basics.late_delivery_share_by_state(_t(spark, data_dir))
 
 
+def repeat_customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.repeat_customer_share(_t(spark, data_dir))
+
+
 # ---------------------------------------------------------------- chart datasets
 
 

@@ -74,6 +74,7 @@ CASES = [
     ("latest_order_rows", "latest_order_rows"),
     ("delivery_delay_by_seller_state", "delivery_delay_by_seller_state"),
     ("late_delivery_share_by_state", "late_delivery_share_by_state"),
+    ("repeat_customer_share", "repeat_customer_share"),
 ]
 
 BUNDLE_CASES = [

@@ -329,3 +329,22 @@ def test_late_share_counts_strictly_late_and_listings(spark):
     t = tables(spark, shop_orders=orders, customers=customers)
     (row,) = basics.late_delivery_share_by_state(t).collect()
     assert (row.customer_state, row.delivered_orders, row.late_orders, row.late_share) == ("AA", 4, 2, 50.0)
+
+
+def test_repeat_customers_need_two_distinct_orders(spark):
+    from marketlens.plans import basics
+
+    march = ts("2022-03-05 10:00:00")
+    orders = [
+        {"order_id": 1, "customer_id": 1, "order_status": "x", "order_purchase_timestamp": march},
+        {"order_id": 1, "customer_id": 1, "order_status": "x", "order_purchase_timestamp": march},  # a copy
+        {"order_id": 2, "customer_id": 2, "order_status": "x", "order_purchase_timestamp": march},
+        {"order_id": 3, "customer_id": 2, "order_status": "x", "order_purchase_timestamp": march},
+    ]
+    # customer 1 listed twice in one state, customer 2 in two states
+    customers = [{"customer_id": 1, "customer_state": "AA"}, {"customer_id": 1, "customer_state": "AA"},
+                 {"customer_id": 2, "customer_state": "AA"}, {"customer_id": 2, "customer_state": "BB"}]
+    t = tables(spark, shop_orders=orders, customers=customers)
+    got = [(r.customer_state, r.customers, r.repeat_customers, r.repeat_share)
+           for r in basics.repeat_customer_share(t).collect()]
+    assert got == [("AA", 2, 1, 50.0), ("BB", 1, 1, 100.0)]
