@@ -145,3 +145,20 @@ def test_results_do_not_depend_on_ansi_mode(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
     assert a == b
+
+
+def test_command_line_writes_a_query(spark, data_root, scratch):
+    import subprocess
+    import sys
+
+    d = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "monthly_sales")
+    run = subprocess.run(
+        [sys.executable, "-m", "marketlens", "write", "monthly_sales", d, out, "--format", "parquet"],
+        capture_output=True,
+        text=True,
+        timeout=300,
+        cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+    )
+    assert run.returncode == 0, run.stderr[-2000:]
+    assert sorted(spark.read.parquet(out).collect()) == sorted(catalog.monthly_sales(spark, d).collect())
