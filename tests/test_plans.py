@@ -162,3 +162,19 @@ def test_command_line_writes_a_query(spark, data_root, scratch):
     )
     assert run.returncode == 0, run.stderr[-2000:]
     assert sorted(spark.read.parquet(out).collect()) == sorted(catalog.monthly_sales(spark, d).collect())
+
+
+@pytest.mark.parametrize(
+    "name", ["delivery_delay_by_state", "delivery_time_by_state", "monthly_sales_by_state", "agg_having",
+             "payment_type_counts", "late_delivery_share_by_state"]
+)
+def test_orders_are_aggregated_per_customer_before_the_customer_join(spark, data_root, name):
+    """The hot customer account reaches the customer join as one row per group, not as its raw orders."""
+    d = os.path.join(data_root, "sf0.001")
+    plan = getattr(catalog, name)(spark, d)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [i for i, line in enumerate(plan) if "Join Inner" in line and "customer_id" in line]
+    assert joins
+    for i in joins:
+        depth = len(plan[i]) - len(plan[i].lstrip(" :+-"))
+        child = next(line for line in plan[i + 1:] if len(line) - len(line.lstrip(" :+-")) > depth)
+        assert child.lstrip(" :+-").startswith("Aggregate [customer_id"), child
