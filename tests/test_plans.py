@@ -178,3 +178,20 @@ def test_orders_are_aggregated_per_customer_before_the_customer_join(spark, data
         depth = len(plan[i]) - len(plan[i].lstrip(" :+-"))
         child = next(line for line in plan[i + 1:] if len(line) - len(line.lstrip(" :+-")) > depth)
         assert child.lstrip(" :+-").startswith("Aggregate [customer_id"), child
+
+
+@pytest.mark.parametrize(
+    "name,key",
+    [("monthly_shipping_cost", "seller_id"), ("delivery_delay_by_seller_state", "seller_id"),
+     ("canceled_by_category", "product_id"), ("top_categories_by_revenue", "product_id")],
+)
+def test_lines_are_aggregated_per_key_before_the_lookup_join(spark, data_root, name, key):
+    """Hot sellers and popular products reach their lookup join as one row per group."""
+    d = os.path.join(data_root, "sf0.001")
+    plan = getattr(catalog, name)(spark, d)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [i for i, line in enumerate(plan) if "Join Inner" in line and f"({key}#" in line]
+    assert joins
+    for i in joins:
+        depth = len(plan[i]) - len(plan[i].lstrip(" :+-"))
+        child = next(line for line in plan[i + 1:] if len(line) - len(line.lstrip(" :+-")) > depth)
+        assert child.lstrip(" :+-").startswith(f"Aggregate [{key}"), child
