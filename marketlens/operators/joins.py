@@ -120,19 +120,26 @@ def skew_aware_join(
     max_hot_keys: int | None = None,
     rows_per_task: int | None = None,
     max_salts: int | None = None,
+    hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join of ``big`` and ``small`` on ``key`` with hot keys salted.
 
     ``how`` is ``"inner"`` or ``"left_semi"``. ``small`` is the side with few
     rows per key (a dimension table); it may still be large. Output columns
     are those of ``big.join(small, key, how)``.
+
+    When ``big`` is itself a join, pass the stored table its keys come from
+    as ``hot_from``: hot keys are then counted on that table's key column
+    instead of computing the join an extra time. Any list of hot keys gives
+    the same result; it only decides where rows are spread.
     """
     if how not in ("inner", "left_semi"):
         raise ValueError("how must be 'inner' or 'left_semi'")
     size = estimated_bytes(big)
     if size is not None and size < SALT_MIN_BYTES:
         return big.join(small, key, how)
-    hot = F.broadcast(hot_keys(big, key, max_hot_keys, rows_per_task, max_salts))
+    source = big if hot_from is None else hot_from
+    hot = F.broadcast(hot_keys(source, key, max_hot_keys, rows_per_task, max_salts))
     big_cols = big.columns
     salted_big = big.join(hot, key, "left").withColumn(
         "_salt",

@@ -314,7 +314,7 @@ def freight_vs_payment(t: Tables) -> DataFrame:
     items = t.items.filter(F.col("freight_value").isNotNull()).select("order_id", "freight_value")
     payments = t.payments.filter(F.col("payment_value").isNotNull()).select("order_id", "payment_value")
     pairs = skew_aware_join(items, payments, "order_id")
-    return skew_aware_join(pairs, t.orders.select("order_id"), "order_id").select(
+    return skew_aware_join(pairs, t.orders.select("order_id"), "order_id", hot_from=t.items).select(
         to_double("freight_value").alias("freight_value"), to_double("payment_value").alias("payment_value")
     )
 
@@ -348,7 +348,8 @@ def order_customer_payments(t: Tables) -> DataFrame:
     )
     customers = t.customers.select("customer_id", "customer_city", "customer_state")
     payments = t.payments.select("order_id", "payment_type", "payment_value")
-    return skew_aware_join(skew_aware_join(orders, customers, "customer_id"), payments, "order_id")
+    with_customer = skew_aware_join(orders, customers, "customer_id")
+    return skew_aware_join(with_customer, payments, "order_id", hot_from=t.orders)
 
 
 def first_joined_order_ids(t: Tables, n: int) -> DataFrame:
