@@ -53,6 +53,7 @@ def test_jdbc_options_and_defaults():
     c = Connection.from_env({})
     assert c.url == "jdbc:postgresql://localhost:5432/postgres"
     assert (c.user, c.password) == ("postgres", "")
+    # made-up connection settings for the test; nothing connects to them
     c = Connection.from_env({"DB_HOST": "db", "DB_PORT": "6543", "DB_NAME": "shop", "DB_USER": "u", "DB_PASSWORD": "p"})
     opts = read_options(c, "customers", "customer_id", 0, 100, 4)
     assert opts["url"] == "jdbc:postgresql://db:6543/shop"
