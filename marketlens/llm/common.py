@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.session import fresh_folder
 
@@ -22,3 +23,26 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     folder = fresh_folder(df.sparkSession, label)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+BITMAP_BITS = 1 << 15
+FILTER_BITMAPS = 1 << 10
+
+
+def likely_among(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` may be in the single column of ``ids``.
+
+    Drops most other rows before they are shuffled for a join on ``column``; the
+    join still has to follow. The filter is a bitmap of hashed ids of 4 MiB at
+    most, whatever the number of ids; the more ids, the fewer rows it can drop.
+    """
+    place = F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(BITMAP_BITS * FILTER_BITMAPS))
+    number, bit = F.floor(place / BITMAP_BITS), place % BITMAP_BITS
+    bitmaps = (
+        ids.toDF(column).select(number.alias("_number"), bit.alias("_bit"))
+        .groupBy("_number")
+        .agg(F.bitmap_construct_agg("_bit").alias("_bitmap"))
+    )
+    byte = F.conv(F.hex(F.substr("_bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return df.withColumn("_number", number).join(F.broadcast(bitmaps), "_number").filter(marked).select(df.columns)

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import stored
+from marketlens.llm.common import likely_among, stored
 from marketlens.llm.components import connected_components
 from marketlens.llm.shingles import mix, shingle_sets
 from marketlens.llm.signature_tree import similar_links
@@ -105,8 +105,9 @@ def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(solve(held), columns=["a", "b"])
 
     places = ["leader", "block", "other"]
+    texts = likely_among(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", members.select("doc_id"))
     return (
-        members.join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
+        members.join(texts, "doc_id")
         .repartition(*places)
         .sortWithinPartitions(*places)
         .select(*places, "doc_id", "part", "text")
