@@ -9,6 +9,7 @@ within their length without bringing them together.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,14 +20,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from marketlens.llm.bin_patterns import Pattern, pack_lengths
 from marketlens.llm.common import stored
 
 END_OF_DOCUMENT = 0
 SEQUENCE_TOKENS = 2048
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 JOINED_WORDS = 2000
+_PLAIN = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
+_KEEPS_CASE = re.compile("<\\||[\u03a3\u0130]")
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, part int, place long"
 
@@ -43,23 +47,49 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
+        self.model = self.tokenizer.model
+        self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        probes = ["word", "na\u00efve", "stra\u00dfe"]
+        self.direct = all(self._plain_ids(w) == self.tokenizer.encode(w, add_special_tokens=False).ids for w in probes)
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), JOINED_WORDS):
-            some = words[at : at + JOINED_WORDS]
+    def _plain_ids(self, word: str) -> list[int]:
+        """The ids of a word of small Latin letters, which needs no normalising or splitting."""
+        shown = word if word.isascii() else self.bytes.pre_tokenize_str(word)[0][0]
+        return [token.id for token in self.model.tokenize(shown)]
+
+    def _folded(self, text: str) -> str:
+        """Lower case, as the tokenizer itself would make it, so that more words are known.
+
+        Left alone are texts where that is not certain: with a control token, a
+        capital sigma, whose small form depends on its place, or a dotted
+        capital I, whose small form is two characters.
+        """
+        return text.lower() if self.lowers and not _KEEPS_CASE.search(text) else text
+
+    def _learn(self, words: set[str]) -> None:
+        # A full stop or comma after a letter is a token of its own.
+        ended = [word for word in words if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha()]
+        new = list(words.difference(ended).union((word[:-1] for word in ended), ".,").difference(self.known))
+        if self.direct:
+            self.known.update((word, np.array(self._plain_ids(word), "<u4").tobytes()) for word in new if _PLAIN.fullmatch(word))
+            new = [word for word in new if word not in self.known]
+        for at in range(0, len(new), JOINED_WORDS):
+            some = new[at : at + JOINED_WORDS]
             encoded = self.tokenizer.encode("\n".join(some), add_special_tokens=False)
             ids = np.array(encoded.ids, "<u4")
             begins = np.array([offset[0] for offset in encoded.offsets], np.int64)
             ends = np.searchsorted(begins, np.cumsum([len(word) + 1 for word in some]))
             self.known.update((word, part.tobytes()) for word, part in zip(some, np.split(ids, ends)))
+        self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in ended)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(list({word for words in split for word in words}.difference(self.known)))
+        split = [self._folded(text).replace("\n", " ").split(" ") for text in texts]
+        self._learn({word for words in split for word in words}.difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
