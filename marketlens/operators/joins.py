@@ -1,52 +1,10 @@
-"""Equi-joins that stay balanced when a few keys hold a large share of the rows.
-
-Marketplace data has hot keys: one customer account places about a tenth of
-all orders and one seller ships about a tenth of all lines. A hash-partitioned
-join sends every row of a key to one task, so such a key becomes one
-straggler task holding a tenth of the table. Spark's adaptive execution can
-split a skewed partition at run time; :func:`skew_aware_join` does it
-explicitly, so the plan is balanced whatever the session settings:
-
-1. Count rows per key on the large side (a partially aggregated ``groupBy``,
-   on a seeded sample of about ``HOT_KEY_SAMPLE_BYTES`` of input when the
-   side is larger) and keep the *hot* keys, those holding at least
-   ``1 / max_hot_keys`` of the rows. There can be at most ``max_hot_keys`` of
-   them, so this list has a proven size bound and is broadcast. Which keys
-   are salted only affects balance, never the result.
-2. Each hot key gets ``ceil(rows / rows_per_task)`` salts. Rows of the large
-   side take a salt from a hash of the whole row (stable when a task is
-   re-run after an executor loss); matching rows of the other side are
-   replicated once per salt. Cold keys keep salt 0 and are not replicated.
-3. Join on ``(key, salt)``.
-
-When the large side reads less than ``SALT_MIN_BYTES`` of input (Catalyst's
-file-size statistics, known before any job runs), no key can be large
-enough to matter and the plain join is returned.
-
-The result is exactly the plain join: every pair of matching rows meets in
-exactly one salt, and for a semi-join every row of the large side still
-finds all its matches inside its own salt.
-"""
+"""Which lookup tables may be broadcast, decided by their size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 1_000
-ROWS_PER_TASK = 2_000_000
-MAX_SALTS = 512
-# Hot keys are counted on a sample of about this much input; on smaller
-# inputs every row is counted.
-HOT_KEY_SAMPLE_BYTES = 1024 * 1024 * 1024
-# Fixed seed, so a recomputed sample (after an executor loss) is the same.
-SAMPLE_SEED = 17
-# Below this estimated input size no single key can make a straggler task,
-# so the join is planned as a plain one (the threshold adaptive execution
-# also uses to call a partition skewed).
-SALT_MIN_BYTES = 256 * 1024 * 1024
-
-
 _UNKNOWN_SIZE = 2**63 - 1
 
 
@@ -81,75 +39,3 @@ def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame
     limit = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
     size = estimated_bytes(df)
     return F.broadcast(df) if size is not None and size <= limit else df
-
-
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    max_hot_keys: int | None = None,
-    rows_per_task: int | None = None,
-    max_salts: int | None = None,
-) -> DataFrame:
-    """Keys of ``df`` holding at least ``1 / max_hot_keys`` of its rows and more
-    than ``rows_per_task`` rows, with the number of salts each needs.
-
-    At most ``max_hot_keys`` rows: ``key, _salts``. Unset limits take the
-    module defaults.
-    """
-    max_hot_keys = MAX_HOT_KEYS if max_hot_keys is None else max_hot_keys
-    rows_per_task = ROWS_PER_TASK if rows_per_task is None else rows_per_task
-    max_salts = MAX_SALTS if max_salts is None else max_salts
-    size = estimated_bytes(df)
-    fraction = 1.0 if not size or size <= HOT_KEY_SAMPLE_BYTES else HOT_KEY_SAMPLE_BYTES / size
-    keys = df.select(key).filter(F.col(key).isNotNull())
-    if fraction < 1.0:
-        keys = keys.sample(fraction=fraction, seed=SAMPLE_SEED)
-    counts = keys.groupBy(key).agg((F.count(F.lit(1)) / F.lit(fraction)).alias("_rows"))
-    total = keys.agg(F.count(F.lit(1)) / F.lit(fraction)).scalar()
-    salts = F.least(F.ceil(F.col("_rows") / F.lit(rows_per_task)), F.lit(max_salts)).cast("int")
-    return counts.filter(
-        (F.col("_rows") * F.lit(max_hot_keys) >= total) & (F.col("_rows") > F.lit(rows_per_task))
-    ).select(key, salts.alias("_salts"))
-
-
-def skew_aware_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str = "inner",
-    max_hot_keys: int | None = None,
-    rows_per_task: int | None = None,
-    max_salts: int | None = None,
-    hot_from: DataFrame | None = None,
-) -> DataFrame:
-    """Equi-join of ``big`` and ``small`` on ``key`` with hot keys salted.
-
-    ``how`` is ``"inner"`` or ``"left_semi"``. ``small`` is the side with few
-    rows per key (a dimension table); it may still be large. Output columns
-    are those of ``big.join(small, key, how)``.
-
-    When ``big`` is itself a join, pass the stored table its keys come from
-    as ``hot_from``: hot keys are then counted on that table's key column
-    instead of computing the join an extra time. Any list of hot keys gives
-    the same result; it only decides where rows are spread.
-    """
-    if how not in ("inner", "left_semi"):
-        raise ValueError("how must be 'inner' or 'left_semi'")
-    size = estimated_bytes(big)
-    if size is not None and size < SALT_MIN_BYTES:
-        return big.join(small, key, how)
-    source = big if hot_from is None else hot_from
-    hot = F.broadcast(hot_keys(source, key, max_hot_keys, rows_per_task, max_salts))
-    big_cols = big.columns
-    salted_big = big.join(hot, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*[F.col(c) for c in big_cols]), F.col("_salts")).cast("int")
-        ),
-    ).drop("_salts")
-    salted_small = (
-        small.join(hot, key, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-        .drop("_salts")
-    )
-    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -20,7 +20,7 @@ from marketlens.functions.time import (
     month_label,
     month_start,
 )
-from marketlens.operators.joins import broadcast_if_small, skew_aware_join
+from marketlens.operators.joins import broadcast_if_small
 from marketlens.plans.reports import DELIVERED, candidate_sample_rows
 from marketlens.sources.tables import Tables
 
@@ -75,7 +75,7 @@ def order_states(t: Tables) -> DataFrame:
     """Each order with its customer's state; a customer listed twice gives two rows."""
     orders = t.orders.select("order_id", "customer_id")
     customers = t.customers.select("customer_id", "customer_state")
-    return skew_aware_join(orders, customers, "customer_id").select("order_id", "customer_id", "customer_state")
+    return orders.join(customers, "customer_id").select("order_id", "customer_id", "customer_state")
 
 
 def line_categories(t: Tables) -> DataFrame:
@@ -84,7 +84,7 @@ def line_categories(t: Tables) -> DataFrame:
     products = t.products.select("product_id", "product_category_name")
     translation = broadcast_if_small(t.translation.select("product_category_name", "product_category_name_english"))
     return (
-        skew_aware_join(lines, products, "product_id")
+        lines.join(products, "product_id")
         .join(translation, "product_category_name")
         .select("order_id", "order_item_id", "product_id", "product_category_name_english")
     )
@@ -94,7 +94,7 @@ def lines_of_listed_sellers(t: Tables) -> DataFrame:
     """Order lines whose seller is listed, once per listing (not a semi-join)."""
     lines = t.items.select("order_id", "order_item_id", "seller_id", "freight_value")
     sellers = t.sellers.select("seller_id")
-    return skew_aware_join(lines, sellers, "seller_id").select(
+    return lines.join(sellers, "seller_id").select(
         "order_id", "order_item_id", "seller_id", to_double("freight_value").alias("freight_value")
     )
 
@@ -103,7 +103,7 @@ def line_payment_pairs(t: Tables) -> DataFrame:
     """Every line of an order paired with every payment of the same order."""
     lines = t.items.select("order_id", "order_item_id", "freight_value")
     payments = t.payments.select("order_id", "payment_sequential", "payment_value")
-    return skew_aware_join(lines, payments, "order_id").select(
+    return lines.join(payments, "order_id").select(
         "order_id",
         "order_item_id",
         "payment_sequential",
@@ -179,7 +179,7 @@ def limited_join_row_count(t: Tables, n: int = 1000) -> DataFrame:
 
     Which rows survive an unordered limit is arbitrary; their number is not.
     The limit is taken over rows that include the first ``n`` by order id
-    (on large inputs only those order ids are joined), which holds at least
+    (only those order ids are joined), which holds at least
     as many rows as the limit keeps.
     """
     return candidate_sample_rows(t, n).limit(n).agg(F.count(F.lit(1)).alias("row_count"))
@@ -313,8 +313,7 @@ def delivery_delay_by_seller_state(t: Tables, min_lines: int = 50) -> DataFrame:
     listed sellers; each line weighs once per listing of its seller. States
     need ``min_lines`` joined lines; the mean skips orders without an
     estimate and is rounded half away from zero to 2 places. Orders are
-    summed per order id before they meet the lines (a salted join, for an
-    order with a very large share of lines), and lines are summed per
+    summed per order id before they meet the lines, and lines are summed per
     seller before the seller join, so the hot seller is one row when it
     meets the sellers table. Largest delay first.
     """
@@ -328,7 +327,7 @@ def delivery_delay_by_seller_state(t: Tables, min_lines: int = 50) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.count("micros").alias("timed"), F.sum("micros").alias("micros"))
     )
     per_seller = (
-        skew_aware_join(t.items.select("order_id", "seller_id"), orders, "order_id")
+        t.items.select("order_id", "seller_id").join(orders, "order_id")
         .groupBy("seller_id")
         .agg(F.sum("rows").alias("lines"), F.sum("timed").alias("timed"), F.sum("micros").alias("micros"))
     )
@@ -414,3 +413,29 @@ def repeat_customer_share(t: Tables) -> DataFrame:
             "repeat_share"
         ),
     ).orderBy(F.col("month").asc_nulls_last(), F.col("customer_state").asc_nulls_first())
+
+
+def freight_share_by_seller_state(t: Tables) -> DataFrame:
+    """Summed freight over summed line price per purchase month and seller state.
+
+    Lines of delivered orders that have both amounts, each once per listing of
+    its seller; NULL where the prices sum to 0. Orders without a purchase time
+    form a NULL month. Lines are summed per seller and month before the seller
+    join, so the hot seller is one row per month there.
+    """
+    delivered = t.orders.filter(F.col("order_status") == "delivered").select(
+        "order_id", month_start("order_purchase_timestamp").alias("month")
+    )
+    priced = t.items.filter(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+    per_seller = (
+        priced.select("order_id", "seller_id", "price", "freight_value")
+        .join(delivered, "order_id")
+        .groupBy("seller_id", "month")
+        .agg(F.sum("price").alias("price"), F.sum("freight_value").alias("freight"))
+    )
+    share = F.try_divide(F.sum("freight").cast("double"), F.sum("price").cast("double"))
+    return (
+        per_seller.join(t.sellers.select("seller_id", "seller_state"), "seller_id")
+        .groupBy("month", "seller_state")
+        .agg(share.alias("freight_share"))
+    )

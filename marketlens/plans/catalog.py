@@ -399,3 +399,8 @@ __all__ = sorted(
     for name, value in dict(globals()).items()
     if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
 )
+
+
+def freight_share_by_seller_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight as a share of line price per purchase month and seller state."""
+    return basics.freight_share_by_seller_state(_t(spark, data_dir))

@@ -30,6 +30,18 @@ from marketlens.sources.tables import Tables
 
 FORMATS = ("csv", "parquet")
 
+# Text is stored as it is: outer spaces stay, quotes inside a value are doubled,
+# and an empty text differs from a missing one.
+CSV_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+    "emptyValue": '""',
+    "nullValue": "",
+    "lineSep": "\n",
+}
+
 # Datasets of the workbook that are always written, even when empty.
 ALWAYS_WRITTEN = frozenset({"orders_sample"})
 
@@ -103,7 +115,7 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "csv") -> int:
     obs = Observation(f"rows_{uuid.uuid4().hex}")
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.parquet(path)
     return int(obs.get["rows"])
@@ -112,7 +124,10 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "csv") -> int:
 def read_dataset(spark: SparkSession, path: str, schema, fmt: str = "csv") -> DataFrame:
     """Read a dataset written by :func:`write_dataset` back with its schema."""
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).csv(path)
+        # The reader puts this mark where a value is missing; no text equals it.
+        read = {**CSV_OPTIONS, "emptyValue": "", "nullValue": "\0", "multiLine": True}
+        del read["lineSep"]
+        return spark.read.schema(schema).options(**read).csv(path)
     return spark.read.schema(schema).parquet(path)
 
 

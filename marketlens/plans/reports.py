@@ -21,12 +21,8 @@ row per key and no task receives a hot group. Sums and counts are linear, so
 multiplying the pre-aggregated values by a key's multiplicity on the other
 side gives exactly the result of joining first.
 
-Joins on ``order_id`` meet the same treatment from the order side: orders
-are first counted per order id (and output key), so repeated copies of an
-order are one row. The line or payment side stays as it is and goes through
-:func:`~marketlens.operators.joins.skew_aware_join`, which salts an order id
-holding a large share of the rows; the same join serves the reports that
-keep every joined row.
+Order ids are nearly unique, so order rows join lines and payments as they are.
+Where one key still fills a partition, adaptive execution splits it at run time.
 """
 
 from __future__ import annotations
@@ -36,7 +32,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import mean_to_hundredths, to_double
 from marketlens.functions.time import MICROS_PER_HUNDREDTH_DAY, elapsed_micros, month_start
-from marketlens.operators.joins import broadcast_if_small, estimated_bytes, skew_aware_join
+from marketlens.operators.joins import broadcast_if_small
 from marketlens.sources.tables import Tables
 
 DELIVERED = "delivered"
@@ -132,7 +128,7 @@ def canceled_by_category(t: Tables, k: int = 10) -> DataFrame:
     """
     canceled = _multiplicity(t.orders.filter(F.col("order_status") == CANCELED), "order_id")
     lines_per_product = (
-        skew_aware_join(t.items.select("order_id", "product_id"), canceled, "order_id")
+        t.items.select("order_id", "product_id").join(canceled, "order_id")
         .groupBy("product_id")
         .agg(F.sum("_mult").alias("lines"))
     )
@@ -190,18 +186,16 @@ def monthly_shipping_cost(t: Tables, sort: bool = True) -> DataFrame:
     Orders without a purchase time form a NULL month, sorted last
     (``sort=False`` skips the global sort).
     """
-    delivered = (
-        t.orders.filter(F.col("order_status") == DELIVERED)
-        .groupBy("order_id", month_start("order_purchase_timestamp").alias("month"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
+    delivered = t.orders.filter(F.col("order_status") == DELIVERED).select(
+        "order_id", month_start("order_purchase_timestamp").alias("month")
     )
     lines = t.items.select("order_id", "seller_id", "freight_value")
     per_seller_month = (
-        skew_aware_join(lines, delivered, "order_id")
+        lines.join(delivered, "order_id")
         .groupBy("seller_id", "month")
         .agg(
-            F.sum(F.when(F.col("freight_value").isNotNull(), F.col("_rows")).otherwise(0)).alias("n"),
-            F.sum(F.col("freight_value") * F.col("_rows")).alias("freight"),
+            F.count("freight_value").alias("n"),
+            F.sum("freight_value").alias("freight"),
         )
     )
     per_month = (
@@ -224,10 +218,8 @@ def delivered_lines(t: Tables) -> DataFrame:
     join is an existence test.
     """
     delivered = t.orders.filter(F.col("order_status") == DELIVERED).select("order_id")
-    lines = skew_aware_join(
-        t.items.select("order_id", "product_id", "price"), t.products.select("product_id"), "product_id", "left_semi"
-    )
-    return skew_aware_join(lines, delivered, "order_id").select("order_id", "product_id", "price")
+    lines = t.items.select("order_id", "product_id", "price").join(t.products.select("product_id"), "product_id", "left_semi")
+    return lines.join(delivered, "order_id").select("order_id", "product_id", "price")
 
 
 def delivered_item_prices(t: Tables, exact: bool = False) -> DataFrame:
@@ -247,12 +239,7 @@ def basket_size_vs_value(t: Tables) -> DataFrame:
     delivered counts its lines twice.
     """
     lines = (
-        skew_aware_join(
-            t.items.select("order_id", "product_id", "price"),
-            t.products.select("product_id"),
-            "product_id",
-            "left_semi",
-        )
+        t.items.select("order_id", "product_id", "price").join(t.products.select("product_id"), "product_id", "left_semi")
         .groupBy("order_id")
         .agg(F.count("product_id").alias("lines"), F.sum("price").alias("value"))
     )
@@ -274,16 +261,12 @@ def payment_type_counts(t: Tables) -> DataFrame:
     Counts payments (split payments each count), most frequent first.
     Payments are counted per (customer, type) before the customer join.
     """
-    orders = (
-        t.orders.filter(F.col("customer_id").isNotNull())
-        .groupBy("order_id", "customer_id")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
+    orders = t.orders.filter(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
     payments = t.payments.select("order_id", "payment_type")
     per_customer = (
-        skew_aware_join(payments, orders, "order_id")
+        payments.join(orders, "order_id")
         .groupBy("customer_id", "payment_type")
-        .agg(F.sum("_rows").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     return (
         per_customer.join(_multiplicity(t.customers, "customer_id"), "customer_id")
@@ -299,7 +282,7 @@ def payment_values(t: Tables) -> DataFrame:
     An order stored twice doubles its payments.
     """
     payments = t.payments.filter(F.col("payment_value").isNotNull()).select("order_id", "payment_value")
-    return skew_aware_join(payments, t.orders.select("order_id"), "order_id").select(
+    return payments.join(t.orders.select("order_id"), "order_id").select(
         to_double("payment_value").alias("payment_value")
     )
 
@@ -313,8 +296,8 @@ def freight_vs_payment(t: Tables) -> DataFrame:
     """
     items = t.items.filter(F.col("freight_value").isNotNull()).select("order_id", "freight_value")
     payments = t.payments.filter(F.col("payment_value").isNotNull()).select("order_id", "payment_value")
-    pairs = skew_aware_join(items, payments, "order_id")
-    return skew_aware_join(pairs, t.orders.select("order_id"), "order_id", hot_from=t.items).select(
+    pairs = items.join(payments, "order_id")
+    return pairs.join(t.orders.select("order_id"), "order_id").select(
         to_double("freight_value").alias("freight_value"), to_double("payment_value").alias("payment_value")
     )
 
@@ -341,51 +324,26 @@ ORDERS_SAMPLE_ORDER = (
 )
 
 
-def order_customer_payments(t: Tables) -> DataFrame:
-    """Orders joined with their customer address and their payments."""
-    orders = t.orders.select(
-        "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date"
-    )
-    customers = t.customers.select("customer_id", "customer_city", "customer_state")
-    payments = t.payments.select("order_id", "payment_type", "payment_value")
-    with_customer = skew_aware_join(orders, customers, "customer_id")
-    return skew_aware_join(with_customer, payments, "order_id", hot_from=t.orders)
-
-
 def first_joined_order_ids(t: Tables, n: int) -> DataFrame:
     """The ``n`` smallest order ids that have a customer and a payment.
 
-    Works on id columns only: orders with a known customer (a salted
-    semi-join, since one account places many orders), restricted to ids that
-    have a payment (payments reduced to distinct ids first, so an order with
-    many payments is one row), then a per-task top-n merged once. At most
+    Works on id columns only: orders with a known customer, restricted to ids
+    that have a payment (payments reduced to distinct ids first, so an order
+    with many payments is one row), then a per-task top-n merged once. At most
     ``n`` rows.
     """
-    with_customer = skew_aware_join(
-        t.orders.select("order_id", "customer_id"), t.customers.select("customer_id"), "customer_id", "left_semi"
-    ).select("order_id")
+    with_customer = t.orders.select("order_id", "customer_id").join(t.customers.select("customer_id"), "customer_id", "left_semi").select("order_id")
     paid = t.payments.select("order_id").distinct()
     return with_customer.join(paid, "order_id", "left_semi").distinct().orderBy("order_id").limit(n)
 
 
-# Inputs (by Catalyst's file-size estimate) from which the order sample first
-# narrows the orders to its candidate ids instead of joining every row.
-SAMPLE_BY_IDS_MIN_BYTES = 1024 * 1024 * 1024
-
-
 def candidate_sample_rows(t: Tables, n: int) -> DataFrame:
     """Order-customer-payment rows that include the first ``n`` in order-id order.
 
-    On large inputs only the rows of the ``n`` smallest joined order ids (at
-    most ``n`` ids, so safe to broadcast), found from id columns alone; they
-    hold at least ``min(n, all joined rows)`` rows. On small inputs, where
-    the extra jobs cost more than they save, all joined rows.
+    Only the rows of the ``n`` smallest joined order ids, found from id columns
+    alone, are joined; they hold at least ``min(n, all joined rows)`` rows.
     """
-    size = estimated_bytes(t.orders.select("order_id"))
-    size = None if size is None else size + (estimated_bytes(t.payments.select("order_id")) or 0)
-    if size is not None and size < SAMPLE_BY_IDS_MIN_BYTES:
-        return order_customer_payments(t)
-    ids = F.broadcast(first_joined_order_ids(t, n))
+    ids = first_joined_order_ids(t, n)
     orders = t.orders.join(ids, "order_id", "left_semi").select(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date"
     )
@@ -400,7 +358,7 @@ def orders_sample(t: Tables, n: int = 1000) -> DataFrame:
     Sorted by order, payment type and value, then the remaining columns, so
     the sample is the same on every run. Because the order id comes first,
     the sample can only hold rows of the ``n`` smallest joined order ids, so
-    only those are joined on large inputs (see
+    only those are joined (see
     :func:`candidate_sample_rows`); the sort is a per-task top-n merged once.
     """
     return (
@@ -422,25 +380,22 @@ def _sales_per_order(t: Tables) -> DataFrame:
 
 
 def _timed_orders(orders: DataFrame, *keys: str) -> DataFrame:
-    """Orders with a purchase time, counted per ``order_id``, ``month`` and ``keys``."""
-    return (
-        orders.filter(F.col("order_purchase_timestamp").isNotNull())
-        .groupBy("order_id", *keys, month_start("order_purchase_timestamp").alias("month"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
+    """``order_id``, ``month`` and ``keys`` of each order row with a purchase time."""
+    return orders.filter(F.col("order_purchase_timestamp").isNotNull()).select(
+        "order_id", *keys, month_start("order_purchase_timestamp").alias("month")
     )
 
 
 def monthly_sales(t: Tables) -> DataFrame:
     """Summed line price per purchase month, all statuses, freight excluded.
 
-    Lines are summed per order and order rows counted per order before the
-    join, so the join meets one row per order on each side.
+    Lines are summed per order before they meet the order rows.
     """
     return (
         _timed_orders(t.orders)
         .join(_sales_per_order(t), "order_id")
         .groupBy("month")
-        .agg(F.round(F.sum(F.col("sales") * F.col("_rows")), 2).alias("total_sales"))
+        .agg(F.round(F.sum("sales"), 2).alias("total_sales"))
         .select("month", to_double("total_sales").alias("total_sales"))
         .orderBy(F.col("month").asc_nulls_last())
     )
@@ -449,8 +404,8 @@ def monthly_sales(t: Tables) -> DataFrame:
 def monthly_sales_by_state(t: Tables, sort: bool = True) -> DataFrame:
     """Summed line price per purchase month and customer state.
 
-    Lines are summed per order and orders counted per (order, customer,
-    month) before they meet; sales are then summed per (customer, month)
+    Lines are summed per order before they meet the order rows; sales are then
+    summed per (customer, month)
     before the customer join, so the hot customer account is one row per
     month by the time it meets the customers table. Month ascending, then
     sales descending with NULL first; ``sort=False`` skips the global sort
@@ -460,7 +415,7 @@ def monthly_sales_by_state(t: Tables, sort: bool = True) -> DataFrame:
         _timed_orders(t.orders.filter(F.col("customer_id").isNotNull()), "customer_id")
         .join(_sales_per_order(t), "order_id")
         .groupBy("customer_id", "month")
-        .agg(F.sum(F.col("sales") * F.col("_rows")).alias("sales"))
+        .agg(F.sum("sales").alias("sales"))
     )
     out = (
         per_customer.join(t.customers.select("customer_id", "customer_state"), "customer_id")

@@ -2,7 +2,7 @@
 
 The statements are written for DuckDB over the same tables registered as
 views under their names. Each lives in ``sql/<name>.sql`` beside the query
-code; the bundle statements below are composed from them.
+code.
 """
 
 from __future__ import annotations
@@ -14,91 +14,3 @@ def sql_text(name: str) -> str:
     """The statement ``sql/<name>.sql`` without a trailing semicolon."""
     text = resources.files("marketlens.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
     return text.strip().rstrip(";")
-
-
-# Workbook sheets and the statements of their reports, in sheet order.
-WORKBOOK_SHEETS = (
-    ("payment_analysis", "payment_type_counts"),
-    ("top_categories", "top_categories_by_revenue"),
-    ("delivery_analysis", "delivery_time_by_state"),
-    ("monthly_sales", "monthly_sales"),
-    ("order_values", "payment_values"),
-    ("freight_vs_payment", "freight_vs_payment"),
-    ("orders_sample", "orders_sample"),
-)
-
-# Chart datasets and the statements of their reports, in chart order.
-CHART_DATASETS = (
-    ("delivery_delay_by_state", "delivery_delay_by_state"),
-    ("canceled_by_category", "canceled_by_category"),
-    ("order_status_shares", "status_shares"),
-    ("monthly_shipping_cost", "monthly_shipping_cost"),
-    ("price_histogram", "price_histogram"),
-    ("basket_size_vs_value", "basket_size_vs_value"),
-)
-
-# Numeric, non-identifier columns of each workbook sheet.
-WORKBOOK_NUMERIC_COLUMNS = {
-    "payment_analysis": ("payment_count",),
-    "top_categories": ("total_revenue",),
-    "delivery_analysis": ("avg_delivery_days",),
-    "monthly_sales": ("total_sales",),
-    "order_values": ("payment_value",),
-    "freight_vs_payment": ("freight_value", "payment_value"),
-    "orders_sample": ("payment_value",),
-}
-
-
-def _counts(datasets) -> str:
-    parts = [
-        f"SELECT '{name}' AS dataset, {i} AS ord, COUNT(*) AS row_count FROM (\n{sql_text(stmt)}\n) AS q{i}"
-        for i, (name, stmt) in enumerate(datasets)
-    ]
-    return "\nUNION ALL\n".join(parts)
-
-
-WORKBOOK_KEPT_SQL = f"""
-WITH counts AS (
-{_counts(WORKBOOK_SHEETS)}
-), kept AS (
-    SELECT * FROM counts WHERE row_count > 0 OR dataset = 'orders_sample'
-)
-SELECT dataset, CAST(row_number() OVER (ORDER BY ord) AS INTEGER) AS position,
-       CAST(row_count AS BIGINT) AS row_count
-FROM kept
-"""
-
-WORKBOOK_MANIFEST_SQL = f"""
-WITH counts AS (
-{_counts(WORKBOOK_SHEETS)}
-), kept AS (
-    SELECT * FROM counts WHERE row_count > 0 OR dataset = 'orders_sample'
-)
-SELECT dataset, CAST(1 AS BIGINT) AS datasets, CAST(row_count AS BIGINT) AS row_count FROM kept
-UNION ALL
-SELECT CAST(NULL AS VARCHAR), CAST(COUNT(*) AS BIGINT), CAST(SUM(row_count) AS BIGINT) FROM kept
-"""
-
-CHART_EXPORT_SQL = f"""
-WITH counts AS (
-{_counts(CHART_DATASETS)}
-)
-SELECT dataset, CAST(row_count AS BIGINT) AS row_count FROM counts
-"""
-
-
-def _anchors() -> str:
-    parts = []
-    for i, (name, stmt) in enumerate(WORKBOOK_SHEETS):
-        keep = "" if name == "orders_sample" else "HAVING COUNT(*) > 0"
-        for col in WORKBOOK_NUMERIC_COLUMNS[name]:
-            parts.append(
-                f"SELECT '{name}' AS dataset, '{col}' AS column_name, "
-                f"CAST(MIN({col}) AS DOUBLE) AS min_value, "
-                f"CAST(quantile_cont(CAST({col} AS DOUBLE), 0.5) AS DOUBLE) AS median_value, "
-                f"CAST(MAX({col}) AS DOUBLE) AS max_value FROM (\n{sql_text(stmt)}\n) AS q{i} {keep}"
-            )
-    return "\nUNION ALL\n".join(parts)
-
-
-WORKBOOK_COLOR_ANCHORS_SQL = _anchors()

@@ -59,7 +59,7 @@ def read_options(
     fetch_size: int = 10_000,
 ) -> dict[str, str]:
     """Options of a (possibly partitioned) JDBC read."""
-    opts = dict(conn.options(), dbtable=table, fetchsize=str(fetch_size))
+    opts = dict(conn.options(), dbtable=table, fetchsize=str(fetch_size), preferTimestampNTZ="true")
     if partition_column is not None:
         if None in (lower_bound, upper_bound, num_partitions):
             raise ValueError("a partitioned read needs lower_bound, upper_bound and num_partitions")
@@ -85,7 +85,7 @@ def read_jdbc(
 ) -> DataFrame:
     """Read ``table``; with ``as_table``, conform it to that marketplace schema."""
     if predicates:
-        props = dict(conn.options())
+        props = dict(conn.options(), preferTimestampNTZ="true")
         url = props.pop("url")
         df = spark.read.jdbc(url, table, predicates=predicates, properties=props)
     else:

@@ -82,35 +82,14 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-# Stored schemas already checked in this process, per (application, path).
-# Reading a footer to infer a schema costs a small job; once a path has been
-# checked, later reads in the same application pass the stored schema and
-# only list the files, so newly added files are still picked up.
-_checked: dict[tuple[str, str], T.StructType] = {}
-
-
-def forget_checked_schemas() -> None:
-    """Make the next read of every path infer and check its schema again."""
-    _checked.clear()
-
-
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the Parquet data at ``path`` as the marketplace table ``name``.
 
-    The first read of a path in an application infers the stored schema from
-    the Parquet footer and checks it against the declared one; later reads
-    reuse the checked stored schema.
+    Every read checks the stored schema against the declared one.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}; known: {', '.join(TABLE_NAMES)}")
-    key = (spark.sparkContext.applicationId, path)
-    stored = _checked.get(key)
-    if stored is not None:
-        return conform(spark.read.schema(stored).parquet(path), SCHEMAS[name], name)
-    df = spark.read.parquet(path)
-    out = conform(df, SCHEMAS[name], name)
-    _checked[key] = df.schema
-    return out
+    return conform(spark.read.parquet(path), SCHEMAS[name], name)
 
 
 @dataclass

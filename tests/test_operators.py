@@ -166,32 +166,6 @@ def test_month_range_is_inclusive_and_drops_null(spark):
     assert frames.month_range_filter(df).count() == 2
 
 
-@pytest.mark.parametrize("how", ["inner", "left_semi"])
-@pytest.mark.parametrize("rows_per_task", [1, 3, 10**9])
-def test_skew_aware_join_equals_plain_join(spark, monkeypatch, rows_per_task, how):
-    monkeypatch.setattr(joins, "SALT_MIN_BYTES", 0)
-    rng = random.Random(3)
-    # key 1 is hot: a third of the rows
-    big = [(1 if i % 3 == 0 else rng.randint(2, 40), i) for i in range(600)] + [(None, -1)]
-    small = [(k, f"s{k}") for k in range(1, 30)] + [(1, "again"), (5, "again"), (None, "null")]
-    b = spark.createDataFrame(big, "k bigint, v bigint")
-    s = spark.createDataFrame(small, "k bigint, w string")
-    got = joins.skew_aware_join(b, s, "k", how, max_hot_keys=10, rows_per_task=rows_per_task).collect()
-    want = b.join(s, "k", how).collect()
-    assert sorted(got) == sorted(want)
-    if rows_per_task == 3:
-        hot = joins.hot_keys(b, "k", max_hot_keys=10, rows_per_task=3).collect()
-        assert [r.k for r in hot] == [1]
-
-
-def test_small_inputs_skip_salting(spark):
-    b = spark.range(100).withColumnRenamed("id", "k")
-    s = spark.range(10).withColumnRenamed("id", "k")
-    assert 0 < joins.estimated_bytes(b) < joins.SALT_MIN_BYTES
-    plan = joins.skew_aware_join(b, s, "k")._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" not in plan
-
-
 def test_broadcast_only_small_lookups(spark, monkeypatch):
     lookup = spark.range(10).withColumnRenamed("id", "k")
     rows = spark.range(1000).withColumnRenamed("id", "k")

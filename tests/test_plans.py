@@ -71,34 +71,38 @@ def test_sorted_reports_come_sorted(spark, data_root):
     assert [(-r[1], r[0]) for r in top] == sorted((-r[1], r[0]) for r in top)
 
 
-def test_salting_spreads_a_hot_key_over_tasks(spark, monkeypatch):
-    """A key holding a third of the rows lands in several join tasks, not one."""
-    from pyspark.sql import functions as F
-
-    from marketlens.operators import joins
-
-    monkeypatch.setattr(joins, "SALT_MIN_BYTES", 0)
-    big = spark.range(300_000).select(
-        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).alias("k"), "id"
-    )
-    small = spark.range(1, 1000).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
-    old = spark.conf.get("spark.sql.adaptive.enabled")
-    old_bc = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    # plan both joins as on large data: shuffled, not broadcast by size
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def _split_joins(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().count("skew=true")
+
+
+def test_hot_customer_seller_and_product_are_split(spark, data_root, scratch):
+    """With thresholds lowered to the test data, one key's rows go to several join tasks.
+
+    The tables are stored in several files, as large ones are: a partition is
+    split by the tasks that its rows come from.
+    """
+    stored = catalog.load_tables(spark, os.path.join(data_root, "sf0.1"))
+    for name in ("shop_orders", "order_items", "customers", "sellers", "products", "category_translation"):
+        stored.table(name).repartition(16).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    lowered = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key, None) for key in lowered}
     try:
-        joined = joins.skew_aware_join(big, small, "k", rows_per_task=20_000)
-        per_task = (
-            joined.filter("k = 1").groupBy(F.spark_partition_id().alias("p")).count().collect()
-        )
-        plain = big.join(small, "k").filter("k = 1").groupBy(F.spark_partition_id().alias("p")).count().collect()
+        for key, value in lowered.items():
+            spark.conf.set(key, value)
+        names = ("join_inner", "join_existence", "join_lookup_chain")
+        split = {name: _split_joins(getattr(catalog, name)(spark, scratch)) for name in names}
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", old)
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old_bc)
-    assert sum(r["count"] for r in per_task) == 100_000
-    assert len(plain) == 1
-    assert len(per_task) > 1 and max(r["count"] for r in per_task) < 100_000
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert all(split.values()), split
 
 
 @pytest.mark.parametrize("name", ["monthly_sales_by_state", "delivery_time_by_state", "agg_group_keys"])

@@ -295,7 +295,7 @@ def test_seller_state_delay_weighs_lines_per_listing(spark):
     assert got == [("AA", 0.0), ("BB", -1.0)]
 
 
-def test_limit_count_is_smaller_of_n_and_joined_rows(spark, monkeypatch):
+def test_limit_count_is_smaller_of_n_and_joined_rows(spark):
     from marketlens.plans import basics
 
     orders = [{"order_id": i, "customer_id": 1, "order_status": "x"} for i in (1, 2)]
@@ -307,11 +307,9 @@ def test_limit_count_is_smaller_of_n_and_joined_rows(spark, monkeypatch):
     ] + [{"order_id": 2, "payment_sequential": 1, "payment_type": "voucher", "payment_installments": 1,
           "payment_value": 1}]
     t = tables(spark, shop_orders=orders, customers=customers, order_payments=payments)
-    for min_bytes in (reports.SAMPLE_BY_IDS_MIN_BYTES, 0):
-        monkeypatch.setattr(reports, "SAMPLE_BY_IDS_MIN_BYTES", min_bytes)
-        assert basics.limited_join_row_count(t, 1000).collect()[0][0] == 3
-        assert basics.limited_join_row_count(t, 2).collect()[0][0] == 2
-        assert basics.limited_join_row_count(t, 1).collect()[0][0] == 1
+    assert basics.limited_join_row_count(t, 1000).collect()[0][0] == 3
+    assert basics.limited_join_row_count(t, 2).collect()[0][0] == 2
+    assert basics.limited_join_row_count(t, 1).collect()[0][0] == 1
 
 
 def test_late_share_counts_strictly_late_and_listings(spark):
@@ -348,3 +346,50 @@ def test_repeat_customers_need_two_distinct_orders(spark):
     got = [(r.customer_state, r.customers, r.repeat_customers, r.repeat_share)
            for r in basics.repeat_customer_share(t).collect()]
     assert got == [("AA", 2, 1, 50.0), ("BB", 1, 1, 100.0)]
+
+
+def _shop(spark):
+    """Made up: order 1 is stored twice, order 2 is canceled, order 3 has an unknown customer."""
+    orders = [
+        {"order_id": 1, "customer_id": 1, "order_status": "delivered", "order_purchase_timestamp": ts("2022-01-05 10:00:00")},
+        {"order_id": 1, "customer_id": 1, "order_status": "delivered", "order_purchase_timestamp": ts("2022-01-05 10:00:00")},
+        {"order_id": 2, "customer_id": 1, "order_status": "canceled", "order_purchase_timestamp": ts("2022-02-01 00:00:00")},
+        {"order_id": 3, "customer_id": 9, "order_status": "delivered", "order_purchase_timestamp": None},
+    ]
+    lines = [(1, 1, 7, 1, 10, 2), (1, 2, 8, 1, 30, 6), (2, 1, 7, 1, 5, 1), (3, 1, 7, 2, 8, 2), (3, 2, 99, 2, None, 1), (4, 1, 7, 1, 1, 1)]
+    items = [
+        dict(zip(("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"), line)) for line in lines
+    ]
+    paid = [(1, 1, "voucher", 4), (1, 2, "credit_card", None), (2, 1, "voucher", 6), (3, 1, "voucher", 7), (5, 1, "voucher", 9)]
+    payments = [
+        dict(zip(("order_id", "payment_sequential", "payment_type", "payment_value"), p), payment_installments=1) for p in paid
+    ]
+    return tables(
+        spark,
+        shop_orders=orders,
+        order_items=items,
+        order_payments=payments,
+        customers=[{"customer_id": 1, "customer_state": "AA"}],
+        products=[{"product_id": 7, "product_category_name": "a"}, {"product_id": 8, "product_category_name": "b"}],
+        sellers=[{"seller_id": 1, "seller_state": "SS"}, {"seller_id": 2, "seller_state": "TT"}],
+    )
+
+
+def test_payment_types_count_each_stored_order_of_known_customers(spark):
+    rows = [tuple(r) for r in reports.payment_type_counts(_shop(spark)).collect()]
+    assert rows == [("voucher", 3), ("credit_card", 2)]
+
+
+def test_payment_values_need_an_order_but_no_customer(spark):
+    assert sorted(r[0] for r in reports.payment_values(_shop(spark)).collect()) == [4, 4, 6, 7]
+
+
+def test_delivered_prices_need_a_listed_product(spark):
+    assert sorted(r[0] for r in reports.delivered_item_prices(_shop(spark)).collect()) == [8, 10, 10, 30, 30]
+
+
+def test_freight_share_is_of_summed_amounts(spark):
+    from marketlens.plans import basics
+
+    rows = {(str(r[0]), r[1]): r[2] for r in basics.freight_share_by_seller_state(_shop(spark)).collect()}
+    assert rows == {("2022-01-01", "SS"): 0.2, ("None", "TT"): 0.25}

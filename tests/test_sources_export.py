@@ -89,6 +89,33 @@ def test_workbook_export_counts_match_files(spark, data_root, scratch):
         assert back.count() == r.row_count
 
 
+def test_every_dataset_reads_back_unchanged_from_csv(spark, data_root, scratch):
+    t = load_tables(spark, os.path.join(data_root, "odd"))
+    for name, df in {**export.chart_bundle(t), **export.workbook_bundle(t)}.items():
+        path = os.path.join(scratch, name)
+        export.write_dataset(df, path)
+        back = export.read_dataset(spark, path, df.schema)
+        assert sorted(map(str, back.collect())) == sorted(map(str, df.collect())), name
+
+
+def test_csv_keeps_spaces_quotes_and_line_breaks(spark, scratch):
+    texts = [" a ", 'say "x", y', "two\nlines", "", None, "\\", '"', "a\\\"b", "  "]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    export.write_dataset(df, os.path.join(scratch, "texts"))
+    back = export.read_dataset(spark, os.path.join(scratch, "texts"), df.schema)
+    assert sorted(tuple(r) for r in back.collect()) == list(enumerate(texts))
+
+
+def test_a_column_that_went_missing_is_an_error_on_the_next_read(spark, data_root, scratch):
+    path = os.path.join(scratch, "customers.parquet")
+    customers = load_tables(spark, os.path.join(data_root, "odd")).customers
+    customers.write.parquet(path)
+    assert read_table(spark, path, "customers").columns == customers.columns
+    customers.drop("customer_state").write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaError):
+        read_table(spark, path, "customers")
+
+
 def test_manifest_total_row(spark, data_root, scratch):
     t = load_tables(spark, os.path.join(data_root, "odd"))
     rows = export.workbook_manifest(t, scratch, "csv").collect()
