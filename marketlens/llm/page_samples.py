@@ -96,4 +96,6 @@ def labelled_pages(count: int, seed: int = 0) -> Iterator[str]:
         before = pick("notice", "header", "menu", "advert", "form", "sidebar")
         after = pick("advert", "comments", "sidebar", "form", "notice", "footer")
         body = before + _article(rng) + after
-        yield f"<html><body>{_enclosed('div', rng.choice(['wrapper', 'container', 'page']), body, rng) if rng.random() < 0.4 else body}</body></html>"
+        if rng.random() < 0.4:
+            body = _enclosed("div", rng.choice(["wrapper", "container", "page"]), body, rng)
+        yield body if rng.random() < 0.3 else f"<html><body>{body}</body></html>"

@@ -34,14 +34,13 @@ class Member(NamedTuple):
 def _directory_place(read: RangeReader, file_size: int) -> tuple[int, int]:
     tail_start = max(0, file_size - END.size - MAX_COMMENT - END64_LOCATOR.size)
     tail = read(tail_start, file_size - tail_start)
+    # The comment after the end record may hold its signature too.
     at = tail.rfind(b"PK\x05\x06")
-    while at >= 0 and at + END.size <= len(tail):
-        *_, size, start, comment = END.unpack_from(tail, at)
-        if at + END.size + comment == len(tail):
-            break
+    while at >= 0 and (at + END.size > len(tail) or at + END.size + END.unpack_from(tail, at)[-1] != len(tail)):
         at = tail.rfind(b"PK\x05\x06", 0, at)
-    else:
+    if at < 0:
         raise ValueError("not a ZIP file, or its end is missing")
+    *_, size, start, _ = END.unpack_from(tail, at)
     locator = at - END64_LOCATOR.size
     if locator >= 0 and tail[locator : locator + 4] == b"PK\x06\x07":
         end64 = END64_LOCATOR.unpack_from(tail, locator)[2]
