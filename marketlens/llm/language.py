@@ -131,8 +131,16 @@ def train_language_network(docs: DataFrame, per_language: int = DOCUMENTS_PER_LA
     """
     chance = F.xxhash64("doc_id")
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.length("text") - EXCERPT_CHARS + 1)) + 1
+    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    # Of a frequent language only the lowest hashes are sorted, more than enough to choose from.
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    lowest = F.lit(True)
+    for lang, size in sizes.items():
+        if size > 4 * per_language:
+            bound = int(2**63 * (8 * per_language / size - 1))
+            lowest = lowest & ((F.col("lang") != lang) | (chance < bound))
     chosen = (
-        docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
+        labelled.filter(lowest)
         .select("doc_id", "lang", chance.alias("chance"), F.substr("text", start.cast("int"), F.lit(EXCERPT_CHARS)).alias("text"))
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("chance", "doc_id")))
         .filter(F.col("place") <= per_language)
