@@ -12,7 +12,6 @@ Subpackages:
 * ``operators`` -- reusable DataFrame operators (shares, histograms, ranking,
   column profiles, colour scales, skew-aware joins).
 * ``plans``     -- the report queries and the export jobs built from them.
-* ``streaming`` -- nothing yet; every job here is a batch job.
 """
 
 from marketlens.sources.tables import Tables, load_tables, read_table
