@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import stored
+from marketlens.llm.common import filled_id, restored_id, stored
 from marketlens.llm.zip_directory import STORED, RangeReader, data_start, members
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/records.txt"
@@ -44,7 +44,7 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
 def _record(row, date: str) -> bytes:
     """One WARC record. A revisit keeps the HTTP headers of its page, without the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(row.payload)}\r\n\r\n".encode()
-    revisit = pd.notna(row.refers_to)
+    revisit = row.refers_to != row.page_id
     block = http if revisit else http + row.payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
@@ -53,7 +53,7 @@ def _record(row, date: str) -> bytes:
         # A line break would end the field.
         "WARC-Target-URI": re.sub(r"\s", lambda m: f"%{ord(m[0]):02X}", row.url) if row.url else None,
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(row.sha1)).decode(),
-        "WARC-Refers-To": f"<urn:page:{int(row.refers_to)}>" if revisit else None,
+        "WARC-Refers-To": f"<urn:page:{row.refers_to}>" if revisit else None,
         "WARC-Profile": REVISIT_PROFILE if revisit else None,
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
@@ -68,7 +68,9 @@ def write_packages(
     """Write a WARC record for each row of ``pages`` and list the packages.
 
     ``pages`` has ``page_id`` (unique), ``url`` and ``html``; a null html is an
-    empty payload, a null url leaves its field out. Payloads shorter than
+    empty payload, a null url leaves its field out, a null id comes back as null.
+    Of equal payloads the one with the largest id is the response, and so is a
+    repeated row of that id. Payloads shorter than
     ``min_revisit_bytes`` are always written in full. ``folder`` has to be
     reachable from all executors under the same URI.
 
@@ -77,7 +79,7 @@ def write_packages(
     """
     date = pd.Timestamp.now("UTC").strftime(WARC_DATE)
     rows = pages.select(
-        F.col("page_id").cast("long"), "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")
+        filled_id("page_id"), "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")
     ).withColumn("sha1", F.sha1("payload"))
     shared = (
         rows.filter(F.length("payload") >= min_revisit_bytes)
@@ -85,9 +87,9 @@ def write_packages(
         .agg(F.max("page_id").alias("kept"), F.count(F.lit(1)).alias("copies"))
         .filter("copies > 1")
     )
-    rows = rows.join(shared, "sha1", "left").select(
-        "page_id", "url", "payload", "sha1", F.when(F.col("kept") != F.col("page_id"), F.col("kept")).alias("refers_to")
-    )
+    # A response refers to itself.
+    refers_to = F.coalesce("kept", "page_id").alias("refers_to")
+    rows = rows.join(shared, "sha1", "left").select("page_id", "url", "payload", "sha1", refers_to)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, path = _open(folder)
@@ -160,7 +162,7 @@ def _parse(record: bytes) -> tuple:
     http, _, payload = block.partition(b"\r\n\r\n")
     size = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1])
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    page = lambda name: int(fields[name].removeprefix("<urn:page:")[:-1]) if name in fields else None
+    page = lambda name: int(fields[name].removeprefix("<urn:page:")[:-1])
     kind = fields["WARC-Type"]
     if kind == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
         raise ValueError(f"payload of {fields['WARC-Record-ID']} differs from its digest")
@@ -168,7 +170,7 @@ def _parse(record: bytes) -> tuple:
         page("WARC-Record-ID"),
         fields.get("WARC-Target-URI"),
         kind,
-        page("WARC-Refers-To"),
+        page("WARC-Refers-To" if kind == "revisit" else "WARC-Record-ID"),
         size,
         digest,
         payload if kind == "response" else None,
@@ -195,9 +197,10 @@ def read_records(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFra
                 for length in span.lengths:
                     rows.append(_parse(zlib.decompress(data[at : at + length], 31)))
                     at += length
-                frame = pd.DataFrame(rows, columns=columns)
-                yield frame.astype({"refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=columns)
 
     ranges = record_ranges(packages, range_bytes)
     spread = max(1, packages.sparkSession.sparkContext.defaultParallelism * 4)
-    return ranges.repartition(spread).mapInPandas(read_ranges, RECORD_SCHEMA)
+    records = ranges.repartition(spread).mapInPandas(read_ranges, RECORD_SCHEMA)
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("refers_to"))
+    return records.withColumns({"refers_to": refers_to, "page_id": restored_id("page_id")})

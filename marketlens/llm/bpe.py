@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marketlens.llm.common import filled_id, restored_id
+
 CHUNK_BITS = 9
 WINDOW_DOUBLINGS = 4
 KEPT_BYTES = 48 << 20
@@ -142,8 +144,8 @@ def _chunk_tokenizer(path: str) -> ChunkTokenizer:
 
 def _slices(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
     """Rows of ``batch`` in runs of about ``SLICE_CHARS``, to bound what is held at once."""
-    run = batch["text"].str.len().fillna(0).cumsum() // SLICE_CHARS
-    for _, part in batch.groupby(run.to_numpy(), sort=False):
+    run = np.cumsum([len(text or "") for text in batch["text"]], dtype=np.int64) // SLICE_CHARS
+    for _, part in batch.groupby(run, sort=False):
         yield part
 
 
@@ -159,7 +161,8 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                 ids = _chunk_tokenizer(tokenizer).encode([text or "" for text in part["text"]])
                 yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, "doc_id long, ids array<int>")
+    encoded = docs.select(filled_id("doc_id"), "text").mapInPandas(encode, "doc_id long, ids array<int>")
+    return encoded.select(restored_id("doc_id"), "ids")
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -170,7 +173,8 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
             texts = [_chunk_tokenizer(tokenizer).decode(ids) for ids in batch["ids"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text": texts})
 
-    return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, text string")
+    decoded = encoded.select(filled_id("doc_id"), "ids").mapInPandas(decode, "doc_id long, text string")
+    return decoded.select(restored_id("doc_id"), "text")
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -193,4 +197,5 @@ def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
                 yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(digest, schema)
+    digests = docs.select(filled_id("doc_id"), "text").mapInPandas(digest, schema)
+    return digests.select(restored_id("doc_id"), "n_tokens", "ids_sha256", "decoded_sha256")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import fresh_folder
@@ -25,6 +25,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+# Stands for a missing id inside tasks, where pandas would turn a column of ids
+# with gaps into inexact floating-point numbers.
+NO_ID = -(1 << 63)
+
+
+def filled_id(name: str) -> Column:
+    """The ids of column ``name`` as longs, ``NO_ID`` where there is none."""
+    return F.coalesce(F.col(name).cast("long"), F.lit(NO_ID)).alias(name)
+
+
+def restored_id(name: str) -> Column:
+    """The column ``name`` of :func:`filled_id` with its nulls back."""
+    return F.nullif(F.col(name), F.lit(NO_ID)).alias(name)
+
+
 BITMAP_BITS = 1 << 15
 FILTER_BITMAPS = 1 << 10
 

@@ -14,6 +14,7 @@ are, so a text that makes up a third of a table is a single row there.
 from __future__ import annotations
 
 import hashlib
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import stored
+from marketlens.llm.common import filled_id, likely_among, restored_id, stored
 
 DIGESTS_PER_SHARD = 4096
 
@@ -81,7 +82,7 @@ def _words(digests: pd.Series) -> np.ndarray:
 def text_digests(docs: DataFrame) -> DataFrame:
     """``doc_id, digest``: SHA-256 of each text in UTF-8 with A-Z lower-cased.
 
-    A null text counts as empty.
+    A null text counts as empty; a missing id is ``NO_ID``.
     """
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,7 +94,7 @@ def text_digests(docs: DataFrame) -> DataFrame:
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(digest, "doc_id long, digest binary")
+    return docs.select(filled_id("doc_id"), "text").mapInPandas(digest, "doc_id long, digest binary")
 
 
 def digest_groups(digests: DataFrame) -> DataFrame:
@@ -170,7 +171,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` (unique) and ``text`` (null counts as empty);
     other columns are ignored. Returns one row per document: ``doc_id, keep_id,
-    group_size, kept, text_sha256``. The largest ``doc_id`` of a group stays.
+    group_size, kept, text_sha256``. The largest ``doc_id`` of a group stays; a
+    row without an id only where no copy has one. Repeated rows count as copies
+    and are ``kept`` alike.
 
     The older half of the id range is indexed as history and the newer half is
     looked up in it, as each later load would be. An empty table gives an empty
@@ -183,8 +186,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     history = build_index(digest_groups(digests.filter(F.col("doc_id") <= middle)), shards)
     groups = merge_into_index(history, digest_groups(digests.filter(F.col("doc_id") > middle)), shards)
     return digests.join(groups, "digest").select(
-        "doc_id",
-        "keep_id",
+        restored_id("doc_id"),
+        restored_id("keep_id"),
         "group_size",
         (F.col("doc_id") == F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
@@ -192,6 +195,18 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay after :func:`exact_duplicates`, all columns kept."""
-    kept = exact_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept_id"), "left_semi")
+    """One document of each group of :func:`exact_duplicates`, all columns kept.
+
+    Where the row that stays is itself repeated, any one of its repetitions is kept.
+    """
+    kept = exact_duplicates(docs).filter("kept").groupBy(filled_id("doc_id"), "text_sha256").count()
+    kept = stored(kept, "kept-texts")
+    text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    # The row is held as one value, so that its columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"), filled_id("doc_id"), F.sha2(text, 256).alias("text_sha256"))
+    key = ["doc_id", "text_sha256"]
+    once = rows.join(kept.filter("count = 1"), key, "left_semi")
+    repeated = kept.filter("count > 1")
+    # Few rows are repeated; the others are not shuffled for them.
+    several = likely_among(rows, "doc_id", repeated.select("doc_id")).join(repeated, key, "left_semi").dropDuplicates(key)
+    return once.select("row.*").union(several.select("row.*"))

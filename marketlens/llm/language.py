@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.common import filled_id, restored_id
+
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
@@ -174,13 +176,17 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
             yield pd.DataFrame(found, columns=["lang_pred", "score"]).assign(doc_id=batch["doc_id"].to_numpy())
 
     schema = "lang_pred string, score double, doc_id long"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(identify, schema).select("doc_id", "lang_pred", "score")
+    found = docs.select(filled_id("doc_id"), "text").mapInPandas(identify, schema)
+    return found.select(restored_id("doc_id"), "lang_pred", "score")
 
 
 def held_out(docs: DataFrame) -> DataFrame:
-    """Add ``held_out``: whether a document is kept from training, a quarter of all by its id."""
+    """Add ``held_out``: whether a document is kept from training, a quarter of all by its id.
+
+    Documents without an id are not held out.
+    """
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4))
-    return docs.withColumn("held_out", fold == 2)
+    return docs.withColumn("held_out", F.coalesce(fold == 2, F.lit(False)))
 
 
 def cross_checked_languages(docs: DataFrame) -> DataFrame:

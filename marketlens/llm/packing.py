@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from marketlens.llm.bin_patterns import Pattern, pack_lengths
-from marketlens.llm.common import stored
+from marketlens.llm.common import filled_id, restored_id, stored
 
 END_OF_DOCUMENT = 0
 SEQUENCE_TOKENS = 2048
@@ -126,7 +126,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
                         seen[length] += 1
                 yield pd.DataFrame(rows, columns=[x.split()[0] for x in PIECE_SCHEMA.split(", ")])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECE_SCHEMA)
+    pieces = docs.select(filled_id("doc_id"), "text").mapInPandas(cut, PIECE_SCHEMA)
+    return pieces.withColumn("doc_id", restored_id("doc_id"))
 
 
 def _places(patterns: list[Pattern]) -> pd.DataFrame:

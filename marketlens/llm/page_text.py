@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.common import filled_id, restored_id
 from marketlens.llm.page_blocks import Block, Element, text_blocks
 from marketlens.llm.page_samples import MARK, labelled_pages
 
@@ -141,4 +142,5 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller | None = None) -
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": list(map(len, texts))})
 
     schema = "page_id long, url string, text string, n_chars long"
-    return pages.select(F.col("page_id").cast("long"), "url", "html").mapInPandas(extract, schema)
+    texts = pages.select(filled_id("page_id"), "url", "html").mapInPandas(extract, schema)
+    return texts.select(restored_id("page_id"), "url", "text", "n_chars")

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import likely_among, stored
+from marketlens.llm.common import filled_id, likely_among, restored_id, stored
 from marketlens.llm.components import connected_components
 from marketlens.llm.shingles import mix, shingle_sets
 from marketlens.llm.signature_tree import similar_links
@@ -48,8 +48,8 @@ def set_sketches(values: np.ndarray) -> np.ndarray:
 
 
 def _slices(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    run = batch["text"].str.len().fillna(0).cumsum() // SLICE_CHARS
-    for _, part in batch.groupby(run.to_numpy(), sort=False):
+    run = np.cumsum([len(text or "") for text in batch["text"]], dtype=np.int64) // SLICE_CHARS
+    for _, part in batch.groupby(run, sort=False):
         yield part
 
 
@@ -70,7 +70,8 @@ def _described(docs: DataFrame) -> DataFrame:
                 )
 
     schema = "doc_id long, n_shingles long, set_id binary, sketches array<long>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(describe, schema)
+    described = docs.select(filled_id("doc_id"), "text").mapInPandas(describe, schema)
+    return described.withColumn("doc_id", restored_id("doc_id"))
 
 
 def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
@@ -128,12 +129,13 @@ def near_duplicates(docs: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
     ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.
     Words are separated by ASCII white space and A-Z count as a-z. A text of
     fewer than five words is one shingle; a null text or one without words has
-    none and is linked with nothing. Returns per document ``doc_id, n_shingles,
+    none and is linked with nothing, and neither is a row without an id, whose
+    component is null. Rows with the same id are linked. Returns per document ``doc_id, n_shingles,
     component_id``, the smallest id that links lead to, its own included.
     """
     described = stored(_described(docs), "shingle-sets")
     classes = (
-        described.filter("n_shingles > 0")
+        described.filter("n_shingles > 0 and doc_id is not null")
         .groupBy("set_id")
         .agg(F.min("doc_id").alias("class_id"), F.min_by("sketches", "doc_id").alias("sketches"))
     )
@@ -169,11 +171,14 @@ def near_duplicates(docs: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
     by_class = classes.select("set_id", "class_id").join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
     reached = by_class.select("set_id", F.coalesce("component", "class_id").alias("component_id"))
     return described.select("doc_id", "n_shingles", "set_id").join(reached, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each linked group, all columns kept."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept_id"), "left_semi")
+    """The document with the smallest id of each linked group, all columns kept.
+
+    Rows without an id all stay.
+    """
+    dropped = near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -39,16 +39,18 @@ def valid_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id, embedding`` of the rows that have a direction.
 
     Null vectors, those with null, infinite or NaN components and zero vectors
-    are left out, and so are vectors whose length differs from the most common.
+    are left out, and so are vectors whose length differs from the most common and
+    rows without an id. Of rows with the same id the smallest vector counts.
     """
     finite = F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     )
     usable = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).filter(
-        finite & F.exists("embedding", lambda x: x != 0)
+        F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     )
     sizes = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return usable.filter(F.size("embedding") == (sizes["n"] if sizes else 0))
+    alike = usable.filter(F.size("embedding") == (sizes["n"] if sizes else 0))
+    return alike.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _curve_keys(ordering: int, unit: np.ndarray) -> np.ndarray:
