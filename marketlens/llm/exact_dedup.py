@@ -199,14 +199,17 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Where the row that stays is itself repeated, any one of its repetitions is kept.
     """
-    kept = exact_duplicates(docs).filter("kept").groupBy(filled_id("doc_id"), "text_sha256").count()
-    kept = stored(kept, "kept-texts")
-    text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    found = stored(exact_duplicates(docs).select(filled_id("doc_id"), "text_sha256", "kept"), "found")
+    ids = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("times"), F.bool_or("kept").alias("kept"))
+    repeated = ids.filter("times > 1").select("doc_id")
     # The row is held as one value, so that its columns may have any names.
-    rows = docs.select(F.struct("*").alias("row"), filled_id("doc_id"), F.sha2(text, 256).alias("text_sha256"))
+    rows = docs.select(F.struct("*").alias("row"), filled_id("doc_id"))
+    once = rows.join(ids.filter("times = 1 and kept"), "doc_id", "left_semi")
+
+    # An id that several rows share does not tell them apart; their texts do.
     key = ["doc_id", "text_sha256"]
-    once = rows.join(kept.filter("count = 1"), key, "left_semi")
-    repeated = kept.filter("count > 1")
-    # Few rows are repeated; the others are not shuffled for them.
-    several = likely_among(rows, "doc_id", repeated.select("doc_id")).join(repeated, key, "left_semi").dropDuplicates(key)
+    texts = found.filter("kept").select(key).join(repeated, "doc_id", "left_semi")
+    text = F.translate(F.coalesce("row.text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    several = likely_among(rows, "doc_id", repeated).withColumn("text_sha256", F.sha2(text, 256))
+    several = several.join(texts, key, "left_semi").dropDuplicates(key)
     return once.select("row.*").union(several.select("row.*"))
