@@ -9,8 +9,6 @@ size is bounded by ``max_slice`` rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,69 +32,51 @@ def numeric_columns(df: DataFrame, exclude_ids: bool = False) -> list[str]:
     return cols
 
 
-@dataclass
-class _Bracket:
-    below: int  # values strictly below ``lo``
-    count: int  # values in [lo, hi]
-    lo: float
-    hi: float
-
-
 def _values(df: DataFrame, column: str) -> DataFrame:
     return df.select(F.col(column).cast("double").alias("x")).filter(F.col("x").isNotNull())
 
 
-def _bracket(values: DataFrame, n: int, k_lo: int, k_hi: int, max_slice: int) -> _Bracket:
-    """Narrow ``[lo, hi]`` until it holds ranks ``k_lo..k_hi`` and at most ``max_slice`` values.
+def _at_ranks(values: DataFrame, *ranks: int) -> list[float]:
+    """The values at ``ranks``, from 0, of a slice small enough for one ordered window."""
+    counted = values.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counted.withColumn("upto", F.sum("c").over(w)).withColumn("before", F.col("upto") - F.col("c"))
+    holds = [(F.col("before") <= rank) & (F.lit(rank) < F.col("upto")) for rank in ranks]
+    return list(cum.agg(*[F.max(F.when(h, F.col("x"))) for h in holds]).first())
+
 
-    Each pass costs one sketch aggregate and one counting aggregate over the
-    current slice; with the default accuracy every pass shrinks the slice by
-    a factor of more than a thousand.
+def _value_at(values: DataFrame, n: int, rank: int, max_slice: int) -> float:
+    """The value at ``rank``, from 0, of ``n`` values in ascending order.
+
+    Each pass brackets the rank between two values of a sketch. The rank falls
+    on one of the two, which ends the search however often it is repeated, or
+    into a slice without them, so every pass leaves fewer values.
     """
-    inside = values
-    below_total, span = 0, n
-    cur_lo, cur_hi = None, None
-    margin = 3.0 / SKETCH_ACCURACY
-    while span > max_slice:
-        q_lo = max(0.0, (k_lo - below_total) / span - margin)
-        q_hi = min(1.0, (k_hi - below_total + 1) / span + margin)
-        lo_val, hi_val = inside.agg(
-            F.percentile_approx("x", [q_lo, q_hi], SKETCH_ACCURACY).alias("q")
-        ).first()["q"]
-        counts = inside.agg(
-            F.sum(F.when(F.col("x") < lo_val, 1).otherwise(0)).alias("below"),
-            F.sum(F.when(F.col("x").between(lo_val, hi_val), 1).otherwise(0)).alias("inside"),
-        ).first()
-        below, count = int(counts["below"] or 0), int(counts["inside"] or 0)
-        holds = below_total + below <= k_lo and k_hi < below_total + below + count
-        if not holds or count >= span:
-            # No progress (or the sketch missed its bound): resolve the current slice.
-            break
-        below_total += below
-        span = count
-        cur_lo, cur_hi = lo_val, hi_val
-        inside = inside.filter(F.col("x").between(lo_val, hi_val))
-    return _Bracket(below_total, span, cur_lo, cur_hi)
+    x, margin = F.col("x"), 3.0 / SKETCH_ACCURACY
+    while n > max_slice:
+        near = [max(0.0, rank / n - margin), min(1.0, (rank + 1) / n + margin)]
+        lo, hi = values.agg(F.percentile_approx("x", near, SKETCH_ACCURACY)).first()[0]
+        slices = [x < lo, x == lo, (x > lo) & (x < hi), (x == hi) & (x > lo), x > hi]
+        counts = values.agg(*[F.count_if(part) for part in slices]).first()
+        for part, count, found in zip(slices, counts, (None, lo, None, hi, None)):
+            if rank < count:
+                break
+            rank -= count
+        if found is not None:
+            return found
+        values, n = values.filter(part), count
+    return _at_ranks(values, rank)[0]
 
 
 def _exact_median(values: DataFrame, n: int, max_slice: int) -> float | None:
     """The interpolated median of ``values.x`` (``n`` non-NULL rows)."""
     if n == 0:
         return None
-    k_lo, k_hi = (n - 1) // 2, n // 2
-    br = _bracket(values, n, k_lo, k_hi, max_slice)
-    inside = values if br.lo is None else values.filter(F.col("x").between(br.lo, br.hi))
-    r_lo, r_hi = k_lo - br.below, k_hi - br.below
-    # The slice holds at most max_slice rows, so one ordered window over its
-    # distinct values is bounded.
-    counted = inside.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counted.withColumn("upto", F.sum("c").over(w)).withColumn("before", F.col("upto") - F.col("c"))
-
-    def at(rank: int) -> Column:
-        return F.max(F.when((F.col("before") <= rank) & (F.lit(rank) < F.col("upto")), F.col("x")))
-
-    v1, v2 = cum.agg(at(r_lo), at(r_hi)).first()
+    ranks = (n - 1) // 2, n // 2
+    if n <= max_slice:
+        v1, v2 = _at_ranks(values, *ranks)
+    else:
+        v1, v2 = (_value_at(values, n, rank, max_slice) for rank in ranks)
     return v1 + (v2 - v1) * 0.5
 
 

@@ -1,6 +1,7 @@
 """Operators on small made-up inputs, with brute-force expectations."""
 
 import random
+import statistics
 
 import numpy as np
 import pytest
@@ -196,3 +197,13 @@ def test_sketch_median_query_is_within_rank_error(spark, data_root):
         assert med in set(values)
         assert below - 0.01 * n <= n / 2 <= upto + 0.01 * n
         assert (got[col].min_value, got[col].max_value) == (values[0], values[-1])
+
+
+@pytest.mark.parametrize(
+    "numbers",
+    [[7.0] * 50, [1.0] * 40 + [2.0, 3.0, 4.0] + [9.0] * 40, [1.0] * 30 + [5.0] * 30, [float(i * i) for i in range(101)]],
+)
+def test_median_of_repeated_and_distinct_values_in_small_slices(spark, numbers):
+    df = spark.createDataFrame([(v,) for v in numbers], "v double")
+    (_, low, median, high), = profile.profile_rows(df, max_slice=2)
+    assert (low, median, high) == (min(numbers), statistics.median(numbers), max(numbers))
