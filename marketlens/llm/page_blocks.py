@@ -18,8 +18,10 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 CONTAINERS = {"table", "td", "th", "ul", "ol", "dl", "tr"}
 
+# Of the hidden elements only a drawing can be closed by the slash of its own tag.
+_CLOSED_DRAWING = r"""<svg(?=[\s/])(?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?<=/)>"""
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    rf"<!--.*?(?:-->|\Z)|{_CLOSED_DRAWING}|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""",
     re.S | re.I,
 )

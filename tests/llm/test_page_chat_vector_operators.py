@@ -70,6 +70,18 @@ def test_article_text_of_odd_pages(pages):
     assert rows[6].text == "Text a < b.\n\nMore"
 
 
+def test_icons_and_custom_elements_do_not_hide_the_text_after_them(spark):
+    icons = '<svg class="icon"/><svg-icon name="menu"></svg-icon><svg aria-label="a > b" />'
+    card = "<template-card><p>Three</p></template-card>"
+    drawing = "<svg viewBox='0 0 1 1'><path d=''/><text>hidden</text></svg><script>hidden</script><template\n>hidden</template>"
+    page = f"{icons}<article><h1>One</h1><p>Two <svg/>words</p>{card}{drawing}<p>Four</p></article>"
+    blocks = page_text.text_blocks(page, page_text.Element("", (), None))
+    assert [block.text for block in blocks] == ["One", "Two words", "Three", "Four"]
+    article = f"{icons}<article><h1>Title</h1><p>Text</p></article>"
+    rows = spark.createDataFrame([(1, "", article)], "page_id long, url string, html string")
+    assert page_text.extract_main_text(rows).first().text == "Title\n\nText"
+
+
 def test_article_blocks_of_unseen_layouts():
     labeller = page_text.BlockLabeller.train(labelled_pages(600))
     wrong = total = 0
