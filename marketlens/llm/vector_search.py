@@ -32,6 +32,10 @@ BLOCK_ROWS = 2048
 # structure, eight orderings with a fifth each find over 95 % of the true
 # neighbours; a smaller share costs recall at any table size.
 WINDOW_SHARE = 0.2
+# A task compares a block with about so many queries at a time, however many the
+# table has, and holds the scores of one slice of them.
+GROUP_QUERIES = 4096
+SLICE_QUERIES = 256
 SEED = 20
 
 
@@ -85,6 +89,44 @@ def _ordered(groups: DataFrame, orderings: int, blocks: int) -> DataFrame:
     )
 
 
+def _meetings(rows: DataFrame, used: int, reach: int, parts: int) -> tuple[DataFrame, DataFrame]:
+    """The queries that each block meets, dealt into ``parts``, and a copy of the block for each part."""
+    queries = (
+        rows.filter("asked")
+        .select("group_id", "embedding", F.explode(F.expr(f"sequence(block - {reach}, block + {reach})")).alias("block"))
+        .filter(F.col("block").between(0, used - 1))
+        .dropDuplicates(["group_id", "block"])
+        .withColumn("part", F.pmod(F.xxhash64("group_id"), F.lit(parts)).cast("int"))
+    )
+    part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
+    return queries, rows.select("group_id", "embedding", "block", part)
+
+
+def _best_of_block(queries: pd.DataFrame, block: pd.DataFrame, count: int) -> pd.DataFrame:
+    """The ``count`` rows of ``block`` with the highest cosine for each query."""
+    found = [pd.DataFrame({"query_group": [], "group_id": [], "score": []})]
+    if not block.empty:
+        # Ids ascend, so a stable sort gives ties to the smaller id.
+        block = block.sort_values("group_id")
+        ids, right = block["group_id"].to_numpy(), np.stack(block["embedding"])
+        lengths = np.linalg.norm(right, axis=1)
+        for at in range(0, len(queries), SLICE_QUERIES):
+            some = queries.iloc[at : at + SLICE_QUERIES]
+            left = np.stack(some["embedding"])
+            scores = left @ right.T / (np.linalg.norm(left, axis=1)[:, None] * lengths)
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+            found.append(
+                pd.DataFrame(
+                    {
+                        "query_group": np.repeat(some["group_id"].to_numpy(), best.shape[1]),
+                        "group_id": ids[best].ravel(),
+                        "score": np.take_along_axis(scores, best, axis=1).ravel(),
+                    }
+                )
+            )
+    return pd.concat(found[1:] or found)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     query_every: int,
@@ -92,6 +134,7 @@ def nearest_neighbours(
     orderings: int = ORDERINGS,
     window_share: float = WINDOW_SHARE,
     block_rows: int = BLOCK_ROWS,
+    group_queries: int = GROUP_QUERIES,
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query, nearest first.
 
@@ -100,6 +143,10 @@ def nearest_neighbours(
     ``query_id, rank, vec_id, score`` with the cosine as score, ties to the
     smaller id. Rows without a direction (see :func:`valid_vectors`) take no
     part. A query with fewer than ``k`` candidates gets them all.
+
+    The queries that reach a block are dealt into parts of about
+    ``group_queries``, each with its own copy of the block, so the memory of a
+    task does not grow with the table.
     """
     usable = stored(valid_vectors(vectors), "vectors")
     by_id = Window.partitionBy("embedding").orderBy("vec_id")
@@ -120,34 +167,16 @@ def nearest_neighbours(
     rows = stored(_ordered(groups, orderings, blocks), "vector-blocks")
     used = (rows.agg(F.max("block")).first()[0] or 0) + 1
     reach = math.ceil(window_share / 2 * used / orderings)
+    # A block meets the queries of its window, and at the very most all of them.
+    parts = math.ceil(window_share * groups.filter("asked").count() / group_queries) or 1
+    asking, copies = _meetings(rows, used, reach, parts)
 
     def search(key: tuple, queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or block.empty:
-            return pd.DataFrame({"query_group": [], "group_id": [], "score": []})
-        left, right = np.stack(queries["embedding"]), np.stack(block["embedding"])
-        norms = np.linalg.norm(left, axis=1)[:, None] * np.linalg.norm(right, axis=1)
-        ids = block["group_id"].to_numpy()
-        # Ids ascend, so a stable sort gives ties to the smaller id.
-        by_id = np.argsort(ids, kind="stable")
-        scores = (left @ right.T / norms)[:, by_id]
-        best = np.argsort(-scores, axis=1, kind="stable")[:, : 2 * (k + 1)]
-        return pd.DataFrame(
-            {
-                "query_group": np.repeat(queries["group_id"].to_numpy(), best.shape[1]),
-                "group_id": ids[by_id][best].ravel(),
-                "score": np.take_along_axis(scores, best, axis=1).ravel(),
-            }
-        )
+        return _best_of_block(queries, block, 2 * (k + 1))
 
-    spread = (
-        rows.filter("asked")
-        .select("group_id", "embedding", F.explode(F.expr(f"sequence(block - {reach}, block + {reach})")).alias("block"))
-        .filter(F.col("block").between(0, used - 1))
-        .dropDuplicates(["group_id", "block"])
-    )
     hits = (
-        spread.groupBy("block")
-        .cogroup(rows.select("group_id", "embedding", "block").groupBy("block"))
+        asking.groupBy("block", "part")
+        .cogroup(copies.groupBy("block", "part"))
         .applyInPandas(search, "query_group long, group_id long, score double")
         .groupBy("query_group", "group_id")
         .agg(F.max("score").alias("score"))

@@ -5,9 +5,11 @@ import hashlib
 import io
 import itertools
 import os
+import tracemalloc
 import zipfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,3 +157,31 @@ def test_neighbours_match_brute_force(spark):
             assert got[query] == order
     assert len(got) == 60 and found >= 0.9 * 5 * 60
     assert vector_search.nearest_neighbours(df.limit(0), 50).count() == 0
+
+
+def test_many_queries_of_a_block_are_compared_in_parts(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(600, 8)))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+
+    def search(**how):
+        found = vector_search.nearest_neighbours(df, 2, block_rows=100, **how)
+        return sorted(map(tuple, found.select("query_id", "rank", "vec_id").collect()))
+
+    assert search(group_queries=10) == search()
+    ordered = df.selectExpr("vec_id as group_id", "embedding", "true as asked", "int(vec_id / 100) as block")
+    queries, copies = vector_search._meetings(ordered, used=6, reach=6, parts=20)
+    assert queries.count() == 6 * 600 and copies.count() == 20 * 600
+    assert queries.groupBy("block", "part").count().agg(F.max("count")).first()[0] < 60
+
+
+def test_memory_of_a_comparison_does_not_grow_with_the_queries():
+    rng = np.random.default_rng(5)
+    frame = lambda n: pd.DataFrame({"group_id": range(n), "embedding": list(rng.normal(size=(n, 8)))})
+    queries, block = frame(20_000), frame(1000)
+    tracemalloc.start()
+    found = vector_search._best_of_block(queries, block, 12)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # All scores at once would be 160 MB.
+    assert len(found) == 12 * 20_000 and peak < 50e6
