@@ -203,10 +203,19 @@ def keep_identified(docs: DataFrame, least_score: float = 0.0) -> DataFrame:
     """The documents whose language can be told, all columns kept.
 
     Documents without a letter go, and so do those with a score below
-    ``least_score``. The network learns from the labelled rows of ``docs``.
+    ``least_score``. The network learns from the labelled rows of ``docs``; if
+    there are none, nothing can be scored and every document with a letter stays.
     """
     network = train_language_network(docs)
 
+    if not network.languages:
+
+        @F.pandas_udf("boolean")
+        def has_letters(text: pd.Series) -> pd.Series:
+            return pd.Series([len(letter_windows(x or "")) > 0 for x in text], dtype=bool)
+
+        return docs.filter(has_letters("text"))
+
     @F.pandas_udf("double")
     def score(text: pd.Series) -> pd.Series:
         return pd.Series([-1.0 if lang == UNKNOWN else value for lang, value in network.predict(text.tolist())])

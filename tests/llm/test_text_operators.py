@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm import bpe, exact_dedup, language, packing, similarity_join
@@ -132,8 +133,6 @@ def test_language_of_unseen_documents(spark, data_root):
 
 
 def test_texts_without_letters_have_no_language(docs):
-    from pyspark.sql import functions as F
-
     labelled = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "aa").otherwise("bb"))
     got = {row.doc_id: (row.lang_pred, row.score) for row in language.cross_checked_languages(labelled).collect()}
     without = {i for i, text in enumerate(TEXTS) if not any(c.isalpha() for c in text or "")}
@@ -142,6 +141,13 @@ def test_texts_without_letters_have_no_language(docs):
     assert language.keep_identified(labelled).count() == len(TEXTS) - len(without)
 
 
+def test_documents_without_any_label_stay(docs):
+    with_letters = {i for i, text in enumerate(TEXTS) if any(c.isalpha() for c in text or "")}
+    for least_score in (0.0, 0.5):
+        kept = language.keep_identified(docs.withColumn("lang", F.lit(None).cast("string")), least_score)
+        assert {row.doc_id for row in kept.collect()} == with_letters
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     assert exact_dedup.exact_duplicates(none).count() == 0
