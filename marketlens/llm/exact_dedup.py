@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import filled_id, likely_among, restored_id, stored
+from marketlens.llm.common import NO_ID, filled_id, likely_among, restored_id, stored
 
 DIGESTS_PER_SHARD = 4096
 
@@ -176,11 +176,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     and are ``kept`` alike.
 
     The older half of the id range is indexed as history and the newer half is
-    looked up in it, as each later load would be. An empty table gives an empty
-    result.
+    looked up in it, as each later load would be. Rows without an id count as
+    history. An empty table gives an empty result.
     """
     digests = stored(text_digests(docs), "digests")
-    span = digests.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
+    real_id = F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))
+    span = digests.agg(F.min(real_id), F.max("doc_id"), F.count(F.lit(1))).first()
     middle = 0 if span[0] is None else (span[0] + span[1]) // 2
     shards = span[2] // DIGESTS_PER_SHARD + 1
     history = build_index(digest_groups(digests.filter(F.col("doc_id") <= middle)), shards)

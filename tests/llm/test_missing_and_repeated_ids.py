@@ -58,6 +58,14 @@ def test_exact_copies(docs):
     )
 
 
+def test_half_of_the_ids_is_indexed_beside_rows_without_one(spark, monkeypatch):
+    indexed, build = [], exact_dedup.build_index
+    monkeypatch.setattr(exact_dedup, "build_index", lambda groups, shards: indexed.append(groups.count()) or build(groups, shards))
+    rows = [(None, "no id")] + [(i, f"text {i}") for i in range(1, 11)]
+    assert exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).count() == 11
+    assert indexed == [6]
+
+
 def test_near_copies(docs):
     rows = similarity_join.near_duplicates(docs).select("doc_id", "component_id").collect()
     assert sorted(map(tuple, rows), key=str) == sorted([(None, None)] * 3 + [(LARGE, 2), (LARGE, 2), (2, 2), (3, 3)], key=str)
