@@ -121,9 +121,9 @@ def build_manifest(records: DataFrame, order: Sequence[str], block_levels: int =
     """
     kept = [c for c in records.columns if c != "tree"]
     named = records.withColumn("tree", F.coalesce(F.concat(F.lit("="), F.col("tree").cast("string")), F.lit("")))
-    trees = _climb(with_positions(stored(named, "leaves"), ["tree"], order), block_levels)
+    trees = _climb(with_positions(stored(named, "leaves"), ["tree"], order).drop("part"), block_levels)
     subroots = trees[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), F.col("block_root").alias("digest"))
-    top = _climb(with_positions(subroots, ["tree"], ["name"]), block_levels)
+    top = _climb(with_positions(subroots, ["tree"], ["name"]).drop("part"), block_levels)
     root = top[-1].select("tree", F.lit("").alias("steps"), F.lit("").alias("siblings"), F.col("block_root").alias("root"))
     shared = _descend(top, root, block_levels).select(
         F.col("member.name").alias("tree"), "steps", "siblings", F.col("member.digest").alias("subroot"), "root"
