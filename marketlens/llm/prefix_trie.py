@@ -25,7 +25,7 @@ from marketlens.llm.common import stored
 from marketlens.llm.positions import running_xor, with_positions
 from marketlens.llm.spilling_queue import HELD, SpillingQueue
 
-SHARD_PREFIXES = 1 << 12
+SHARD_PREFIXES = 1 << 10
 PIECE_IDS = 1 << 10
 _ROOT = "0-0"
 

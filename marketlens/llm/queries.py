@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import archives, bpe, exact_dedup, language, packing, page_text, similarity_join, url_rules, vector_search
+from marketlens.llm import archives, bpe, chosen_path, exact_dedup, language, packing, page_text, similarity_join, url_rules, vector_search
 from marketlens.llm.common import table
 from marketlens.session import fresh_folder
 
@@ -74,3 +74,8 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None =
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return page_text.extract_main_text(table(spark, data_dir, "pages"))
+
+
+def near_copy_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it stays when one of each group of near copies does."""
+    return chosen_path.near_copies(table(spark, data_dir, "documents"))

@@ -7,8 +7,9 @@ from functools import lru_cache
 import numpy as np
 
 WORDS = 5
+_MOST_WORDS = 5
 _BASE = 0x9E3779B97F4A7C15 | 1
-_PLACES = np.random.default_rng(11).integers(0, 1 << 63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PLACES = np.random.default_rng(11).integers(0, 1 << 63, _MOST_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -31,8 +32,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
-    """For each text the sorted distinct hashes of its runs of ``WORDS`` words.
+def shingle_sets(texts: list[str | None], count: int = WORDS) -> list[np.ndarray]:
+    """For each text the sorted distinct hashes of its runs of ``count`` words, five at most.
 
     Words are separated by ASCII white space, A-Z count as a-z. A text with
     fewer words gives one hash of all of them; without words, none.
@@ -46,15 +47,15 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
     words = mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
-    runs = np.zeros(max(0, len(words) - WORDS + 1), np.uint64)
-    for place, factor in enumerate(_PLACES):
+    runs = np.zeros(max(0, len(words) - count + 1), np.uint64)
+    for place, factor in enumerate(_PLACES[:count]):
         runs += words[place : place + len(runs)] * factor
     runs = mix(runs)
     bounds = np.searchsorted(starts, np.cumsum([1, *map(len, encoded)]))
     found = []
     for first, last in zip(bounds.tolist(), bounds[1:].tolist()):
-        if last - first >= WORDS:
-            found.append(np.unique(runs[first : last - WORDS + 1]))
+        if last - first >= count:
+            found.append(np.unique(runs[first : last - count + 1]))
         else:
             own = words[first:last]
             found.append(mix((own * _PLACES[: len(own)]).sum(keepdims=True) + np.uint64(len(own)))[: len(own)])

@@ -13,13 +13,14 @@ import numpy as np
 
 FANOUT = 8
 BITS = 1 << 13
-SIMILAR, OF = 3, 4  # a Jaccard similarity of at least 3/4
+SIMILARITY = (3, 4)  # a Jaccard similarity of at least 3/4
 
 
-def similar(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sorted arrays of distinct values are similar enough."""
+def similar(a: np.ndarray, b: np.ndarray, similarity: tuple[int, int] = SIMILARITY) -> bool:
+    """Whether two sorted arrays of distinct values have at least this Jaccard similarity, a fraction."""
+    part, of = similarity
     shared = len(a) + len(b) - len(np.union1d(a, b))
-    return OF * shared >= SIMILAR * (len(a) + len(b) - shared)
+    return of * shared >= part * (len(a) + len(b) - shared)
 
 
 class _Level:
@@ -40,16 +41,18 @@ class _Level:
             np.append(self.first[at[1:]], self.last[-1]),
         )
 
-    def possible(self, i: slice, j: slice) -> np.ndarray:
+    def possible(self, i: slice, j: slice, similarity: tuple[int, int]) -> np.ndarray:
         """Which pairs of nodes of two ranges may have similar sets below them."""
         common = np.bitwise_count(self.bitmaps[i, None] & self.bitmaps[None, j]).sum(axis=2, dtype=np.int64)
         # Elements that share a bit are not seen in the bitmap.
         shared = common + np.minimum(self.hidden[i, None], self.hidden[None, j])
         shared = np.minimum(shared, np.minimum(self.most[i, None], self.most[None, j]))
-        return (SIMILAR + OF) * shared >= SIMILAR * (self.least[i, None] + self.least[None, j])
+        return sum(similarity) * shared >= similarity[0] * (self.least[i, None] + self.least[None, j])
 
 
-def similar_links(sets: list[np.ndarray], groups: np.ndarray | None = None) -> list[tuple[int, int]]:
+def similar_links(
+    sets: list[np.ndarray], groups: np.ndarray | None = None, similarity: tuple[int, int] = SIMILARITY
+) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all sets connected by similarity.
 
     ``sets`` are sorted arrays of distinct hashes. Sets with equal ``groups`` are
@@ -58,7 +61,7 @@ def similar_links(sets: list[np.ndarray], groups: np.ndarray | None = None) -> l
     within a part.
     """
     if len(sets) == 2 and groups is None:
-        return [(0, 1)] if similar(*sets) else []
+        return [(0, 1)] if similar(*sets, similarity) else []
     order = np.argsort([len(s) for s in sets], kind="stable")
     part = np.arange(len(sets)) if groups is None else np.unique(groups, return_inverse=True)[1][order]
     sizes = np.array([len(sets[i]) for i in order])
@@ -85,14 +88,14 @@ def similar_links(sets: list[np.ndarray], groups: np.ndarray | None = None) -> l
         if joined(levels[depth], i, j):
             continue
         if depth == 0:
-            if similar(sets[order[i]], sets[order[j]]):
+            if similar(sets[order[i]], sets[order[j]], similarity):
                 links.append((int(order[i]), int(order[j])))
                 part[part == part[j]] = part[i]
             continue
         below = levels[depth - 1]
         left = slice(i * FANOUT, min((i + 1) * FANOUT, len(below.least)))
         right = slice(j * FANOUT, min((j + 1) * FANOUT, len(below.least)))
-        rows, columns = np.nonzero(below.possible(left, right))
+        rows, columns = np.nonzero(below.possible(left, right, similarity))
         rows, columns = rows + left.start, columns + right.start
         found = [(depth - 1, a, b) for a, b in zip(rows.tolist(), columns.tolist()) if a < b or (a == b and depth > 1)]
         # The last pair is looked at first: a node with itself, which connects most.

@@ -3,12 +3,8 @@
 Texts with equal shingle sets are one class. Classes meet where they agree on
 one of many short sketches of their sets; two sets at the wanted similarity miss
 each other with a chance below one in ten million. Classes that meet are brought
-together around the smallest id among them, and a signature tree finds the
-similar ones there (see :mod:`signature_tree`). Each place returns fewer links
-than it has sets, so a group of near copies costs no more rows than it has.
-
-A large meeting is split into blocks, each with its smallest id, to which near
-copies link. Only what is not connected after that is compared across blocks.
+together around the smallest id among them and compared there (see
+:mod:`linking`).
 """
 
 from __future__ import annotations
@@ -21,16 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import filled_id, likely_among, restored_id, stored
-from marketlens.llm.components import connected_components
+from marketlens.llm.common import filled_id, restored_id, stored
+from marketlens.llm.linking import BLOCK_SETS, Likeness, linked_components, text_slices
 from marketlens.llm.shingles import mix, shingle_sets
-from marketlens.llm.signature_tree import similar_links
 
 # Two sets share a sketch of three minima with the cube of their similarity:
 # at 0.75, all 32 sketches differ with a chance of 2.4e-8.
 SKETCHES, MINIMA = 32, 3
-BLOCK_SETS = 1000
-SLICE_CHARS = 1 << 20
 
 _FLIPS, _FACTORS = np.random.default_rng(5).integers(0, 1 << 63, (2, SKETCHES * MINIMA), dtype=np.uint64)
 _FACTORS = _FACTORS * np.uint64(2) + np.uint64(1)
@@ -47,18 +40,12 @@ def set_sketches(values: np.ndarray) -> np.ndarray:
     return mix(grouped.sum(axis=1) ^ (numbers * np.uint64(0xD6E8FEB86659FD93))).view(np.int64)
 
 
-def _slices(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    run = np.cumsum([len(text or "") for text in batch["text"]], dtype=np.int64) // SLICE_CHARS
-    for _, part in batch.groupby(run, sort=False):
-        yield part
-
-
 def _described(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, set_id, sketches``; equal sets have equal ``set_id``."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in _slices(batch):
+            for part in text_slices(batch):
                 sets = shingle_sets(part["text"].tolist())
                 yield pd.DataFrame(
                     {
@@ -74,53 +61,13 @@ def _described(docs: DataFrame) -> DataFrame:
     return described.withColumn("doc_id", restored_id("doc_id"))
 
 
-def _links(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links ``a, b`` between similar documents of each ``place``.
-
-    ``members`` has ``place`` (two ids), ``doc_id`` and ``part``, equal for
-    documents that are connected already.
-    """
-
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def solve(rows: list[pd.DataFrame]) -> list[tuple[int, int]]:
-            ids, parts = (np.concatenate([r[c].to_numpy() for r in rows]) for c in ("doc_id", "part"))
-            sets = shingle_sets([text for r in rows for text in r["text"]])
-            known = parts if len(np.unique(parts)) < len(parts) else None
-            return [(int(ids[i]), int(ids[j])) for i, j in similar_links(sets, known)]
-
-        held, place = [], None
-        for batch in batches:
-            found = []
-            keys = list(zip(batch["leader"], batch["block"], batch["other"]))
-            starts = [0, *(i for i in range(1, len(keys)) if keys[i] != keys[i - 1]), len(keys)]
-            for first, last in zip(starts, starts[1:]):
-                if first == last:
-                    continue
-                if keys[first] != place and held:
-                    found += solve(held)
-                    held = []
-                place = keys[first]
-                held.append(batch.iloc[first:last])
-            yield pd.DataFrame(found, columns=["a", "b"])
-        if held:
-            yield pd.DataFrame(solve(held), columns=["a", "b"])
-
-    places = ["leader", "block", "other"]
-    texts = likely_among(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", members.select("doc_id"))
-    return (
-        members.join(texts, "doc_id")
-        .repartition(*places)
-        .sortWithinPartitions(*places)
-        .select(*places, "doc_id", "part", "text")
-        .mapInPandas(link, "a long, b long")
-    )
-
-
 def _meetings(classes: DataFrame) -> DataFrame:
-    """``leader, doc_id``: the documents that share a sketch with others, by the smallest id there."""
-    sketches = classes.select("doc_id", F.explode("sketches").alias("sketch"))
+    """``leader, doc_id, n_shingles``: the documents that share a sketch with others, by the smallest id there."""
+    sketches = classes.select("doc_id", "n_shingles", F.explode("sketches").alias("sketch"))
     leaders = sketches.groupBy("sketch").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return sketches.join(leaders, "sketch").select("leader", "doc_id").distinct()
+    # Spark can split a frequent sketch in a join with stored rows.
+    leaders = stored(leaders.select("sketch", "leader"), "leaders")
+    return sketches.join(leaders, "sketch").select("leader", "doc_id", "n_shingles").distinct()
 
 
 def near_duplicates(docs: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
@@ -137,36 +84,15 @@ def near_duplicates(docs: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
     classes = (
         described.filter("n_shingles > 0 and doc_id is not null")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("class_id"), F.min_by("sketches", "doc_id").alias("sketches"))
+        .agg(
+            F.min("doc_id").alias("class_id"),
+            F.min_by("sketches", "doc_id").alias("sketches"),
+            F.min("n_shingles").alias("n_shingles"),
+        )
     )
     classes = stored(classes, "classes")
-    meetings = stored(_meetings(classes.select(F.col("class_id").alias("doc_id"), "sketches")), "meetings")
-    sizes = meetings.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / block_sets).alias("blocks"))
-    large = sizes.filter("blocks > 1")
-
-    spread = meetings.join(large, "leader", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    # The leader is in every block.
-    blocks = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
-    within = spread.select("leader", "doc_id", F.explode(blocks).alias("block"), F.lit(0).alias("other"), F.col("doc_id").alias("part"))
-    links = stored(_links(within, docs), "links")
-    components = connected_components(links)
-
-    if not large.isEmpty():
-        parts = spread.filter("blocks > 1").join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        parts = parts.withColumn("part", F.coalesce("component", "doc_id"))
-        main = parts.filter("doc_id = leader").select("leader", F.col("part").alias("main"))
-        parts = stored(parts.join(main, "leader").withColumn("stray", F.col("part") != F.col("main")), "parts")
-        strays = parts.filter("stray").groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / block_sets).alias("stray_blocks"))
-        across = parts.join(strays, "leader")
-        every = F.sequence(F.lit(0), F.col("blocks") - 1)
-        stray_block = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("stray_blocks"))
-        columns = ["leader", "doc_id", "block", "other", "part"]
-        # Every block of members meets every block of strays.
-        members = across.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("stray_blocks") - 1)))
-        met = across.filter("stray").withColumn("block", F.explode(every)).withColumn("other", stray_block)
-        rest = _links(members.select(columns).union(met.select(columns)).distinct(), docs)
-        components = connected_components(links.union(components.toDF("a", "b")).union(rest))
+    meetings = stored(_meetings(classes.withColumnRenamed("class_id", "doc_id")), "meetings")
+    components = linked_components(meetings, docs, Likeness(), block_sets)
 
     by_class = classes.select("set_id", "class_id").join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
     reached = by_class.select("set_id", F.coalesce("component", "class_id").alias("component_id"))
