@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from marketlens.llm.common import filled_id, restored_id, stored
-from marketlens.llm.components import connected_components
 from marketlens.llm.linking import Likeness, linked_components, text_slices
 from marketlens.llm.shingles import shingle_sets
 
@@ -106,80 +105,82 @@ def _may_be_alike(tokens: pd.Series, others: pd.Series) -> pd.Series:
     return pd.Series(_shared(np.stack(tokens), np.stack(others)) >= SHARED_TOKENS)
 
 
-def _exhaustive_pairs(members: DataFrame) -> DataFrame:
-    """``a, b`` that connect all texts of a ``node, block`` which may be alike.
+def _compared(members: DataFrame) -> DataFrame:
+    """``leader, doc_id``: the texts of each ``node, block`` that may be alike, by the smallest id among them.
 
     Each text with ``stray`` is compared with every other text there. The rest is
-    taken as connected already.
+    connected already, through the text ``first``.
     """
 
     def compare(held: list[pd.DataFrame]) -> list[tuple[int, int]]:
-        ids, stray = (np.concatenate([h[c].to_numpy() for h in held]) for c in ("doc_id", "stray"))
+        ids, stray, first = (np.concatenate([h[c].to_numpy() for h in held]) for c in ("doc_id", "stray", "first"))
         tokens = np.stack([t for h in held for t in h["tokens"]])
         part = np.where(stray, np.arange(len(ids)) + 1, 0)
-        pairs = []
         for one in np.flatnonzero(stray):
-            alike = np.flatnonzero(_shared(tokens, tokens[one]) >= SHARED_TOKENS)
-            for other in alike[np.unique(part[alike], return_index=True)[1]]:
-                if part[other] != part[one]:
-                    pairs.append((int(ids[one]), int(ids[other])))
-                    part[part == part[other]] = part[one]
-        return pairs
-
-    def pairs_of_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            alike = _shared(tokens, tokens[one]) >= SHARED_TOKENS
+            joined = np.unique(part[alike])
+            if len(joined) > 1:
+                part[np.isin(part, joined)] = joined[0]
+        order = np.lexsort((ids, part))
+        starts = np.flatnonzero(np.diff(part[order], prepend=-1))
+        sizes = np.diff([*starts, len(ids)])
+        leaders = np.where(part[order[starts]] == 0, first[0], ids[order[starts]])
+        wanted = np.repeat((sizes > 1) | (part[order[starts]] == 0), sizes) & stray[order]
+        return list(zip(np.repeat(leaders, sizes)[wanted].tolist(), ids[order][wanted].tolist()))
+
+    def compare_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, place = [], None
         for batch in batches:
             found = []
             keys = batch[["node", "block"]].to_numpy()
             starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
-            for first, last in zip(starts, starts[1:]):
-                if first == last:
+            for start, end in zip(starts, starts[1:]):
+                if start == end:
                     continue
-                if held and tuple(keys[first]) != place:
+                if held and tuple(keys[start]) != place:
                     found += compare(held)
                     held = []
-                place = tuple(keys[first])
-                held.append(batch.iloc[first:last])
-            yield pd.DataFrame(found, columns=["a", "b"])
+                place = tuple(keys[start])
+                held.append(batch.iloc[start:end])
+            yield pd.DataFrame(found, columns=["leader", "doc_id"])
         if held:
-            yield pd.DataFrame(compare(held), columns=["a", "b"])
+            yield pd.DataFrame(compare(held), columns=["leader", "doc_id"])
 
-    rows = members.select("node", "block", "doc_id", "stray", "tokens")
-    return rows.repartition("node", "block").sortWithinPartitions("node", "block").mapInPandas(pairs_of_nodes, "a long, b long")
+    rows = members.select("node", "block", "doc_id", "first", "stray", "tokens")
+    return rows.repartition("node", "block").sortWithinPartitions("node", "block").mapInPandas(compare_nodes, "leader long, doc_id long")
 
 
-def candidate_pairs(texts: DataFrame, trees: int, small_node: int = SMALL_NODE, block_texts: int = BLOCK_TEXTS) -> DataFrame:
-    """``a, b`` that connect the texts of ``doc_id, tokens`` which may be alike.
+def candidates(texts: DataFrame, trees: int, small_node: int = SMALL_NODE, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """``leader, doc_id``: groups of the texts of ``doc_id, tokens`` that may be alike, each with its leader.
 
-    A node is small if at most ``small_node`` of its texts are unlike its first
-    one; all others are connected through that one. So a group of near copies ends
-    as soon as it is alone, whatever its size.
+    Any two texts that met in a node and may be alike share a group. A node is
+    small if at most ``small_node`` of its texts are unlike its first one; all
+    others are connected through that one. So a group of near copies ends as soon
+    as it is alone, whatever its size.
     """
     nodes = texts.select("doc_id", "tokens", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(trees).cast("long"))).alias("node"))
     found = None
     while True:
         branched = _branched(nodes)
         sizes = branched.groupBy("node").agg(F.count(F.lit(1)).alias("texts"), F.min("doc_id").alias("first")).filter("texts > 1")
-        met = branched.join(stored(sizes, "node-sizes"), "node")
-        met = stored(met.join(texts, "doc_id"), "nodes")
-        few = met.filter(F.col("texts") <= small_node).select("node", F.lit(0).alias("block"), "doc_id", F.lit(True).alias("stray"), "tokens")
-        pairs = stored(_exhaustive_pairs(few), "pairs")
-        found = pairs if found is None else found.union(pairs)
+        # Spark can split a node with many texts in a join with stored rows.
+        met = stored(branched.join(stored(sizes, "node-sizes"), "node").join(texts, "doc_id"), "nodes")
+        few = met.filter(F.col("texts") <= small_node).withColumns({"block": F.lit(0), "stray": F.lit(True)})
+        found = _compared(few) if found is None else found.union(_compared(few))
 
         many = met.filter(F.col("texts") > small_node)
-        if many.isEmpty():
-            return found
         firsts = stored(many.filter("doc_id = first").select("node", F.col("tokens").alias("first_tokens")), "first-texts")
+        if firsts.isEmpty():
+            return found.distinct()
         many = stored(many.join(firsts, "node").withColumn("stray", ~_may_be_alike("tokens", "first_tokens")).drop("first_tokens"), "large-nodes")
-        found = found.union(many.filter("not stray and doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
+        found = found.union(many.filter("not stray").select(F.col("first").alias("leader"), "doc_id"))
         strays = stored(many.filter("stray").groupBy("node").agg(F.count(F.lit(1)).alias("strays")), "strays")
 
         ending = many.join(strays.filter(F.col("strays") <= small_node), "node")
         blocks = F.ceil(F.col("texts") / block_texts)
         own = F.array(F.pmod(F.xxhash64("doc_id"), blocks))
         everywhere = F.sequence(F.lit(0).cast("long"), blocks - 1)
-        spread = ending.withColumn("block", F.explode(F.when(F.col("stray"), everywhere).otherwise(own)))
-        found = found.union(stored(_exhaustive_pairs(spread), "pairs"))
+        found = found.union(_compared(ending.withColumn("block", F.explode(F.when(F.col("stray"), everywhere).otherwise(own)))))
         nodes = many.join(strays.filter(F.col("strays") > small_node), "node").select("doc_id", "tokens", "node")
 
 
@@ -204,10 +205,8 @@ def near_copies(docs: DataFrame, like: Likeness = ALIKE, missed: float = MISSED,
     )
     classes = stored(classes, "classes")
     trees = needed_trees(like.similarity[0] / like.similarity[1], LEVELS, missed)
-    texts = classes.select("doc_id", "tokens")
-    families = connected_components(candidate_pairs(texts, trees, small_node)).toDF("doc_id", "leader")
-    leaders = families.select(F.col("leader").alias("doc_id"), "leader").distinct()
-    meetings = families.union(leaders).join(classes.select("doc_id", "n_shingles"), "doc_id").select("leader", "doc_id", "n_shingles")
+    groups = candidates(classes.select("doc_id", "tokens"), trees, small_node)
+    meetings = groups.join(classes.select("doc_id", "n_shingles"), "doc_id").select("leader", "doc_id", "n_shingles")
     components = linked_components(stored(meetings, "meetings"), docs, like)
 
     by_class = classes.select("set_id", "doc_id").join(components.toDF("doc_id", "component"), "doc_id", "left")

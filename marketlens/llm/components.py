@@ -27,6 +27,13 @@ def _point_to_least(links: DataFrame, both_ways: bool) -> DataFrame:
     return moved.filter("a > b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every id has one link at most and no link leads on."""
+    upwards = links.select(F.col("a").alias("id"), F.lit(1).alias("links"), F.lit(0).alias("target"))
+    ends = upwards.union(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("id").agg((F.sum("links") + F.max("target")).alias("uses")).filter("uses > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id, component`` for every id of ``links`` except the smallest of each component.
 
@@ -35,10 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     as often as the logarithm of the longest chain.
     """
     links = links.toDF("a", "b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links, before = stored(links.filter("a > b").distinct(), "links"), None
-    while True:
-        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before or now[0] == 0:
-            return links.toDF("id", "component")
-        before = now
+    links = stored(links.filter("a > b").distinct(), "links")
+    while not _settled(links):
         links = stored(_point_to_least(_point_to_least(links, True), False), "links")
+    return links.toDF("id", "component")

@@ -108,7 +108,6 @@ def linked_components(meetings: DataFrame, docs: DataFrame, like: Likeness, bloc
     if not large.isEmpty():
         parts = spread.filter("blocks > 1").join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
         parts = parts.withColumn("part", F.coalesce("component", "doc_id"))
-        parts = stored(parts, "parts")
         main = stored(parts.filter("doc_id = leader").select("leader", F.col("part").alias("main")), "main-parts")
         parts = stored(parts.join(main, "leader").withColumn("stray", F.col("part") != F.col("main")), "parts")
         strays = parts.filter("stray").groupBy("leader").agg(F.ceil(needed).alias("stray_blocks"))
