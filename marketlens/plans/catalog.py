@@ -11,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import frames, profile, shares
-from marketlens.plans import basics, derived, export, reports
+from marketlens.plans import (
+    basics,
+    categories,
+    cleaning,
+    customers,
+    delivery_risk,
+    derived,
+    export,
+    payments,
+    reports,
+    sellers,
+)
 from marketlens.session import fresh_folder
 from marketlens.sources.sql import STATUS_COUNT_SQL, run_sql
 from marketlens.sources.tables import load_tables, read_table, table_path
@@ -394,13 +405,56 @@ def sales_frames_month_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.sales_frames_month_range(_t(spark, data_dir))
 
 
+def freight_share_by_seller_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight as a share of line price per purchase month and seller state."""
+    return basics.freight_share_by_seller_state(_t(spark, data_dir))
+
+
+# ---------------------------------------------------------------- cleaning and analysis
+
+
+def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each order's lines cost against what was paid for it."""
+    return payments.order_payment_reconciliation(_t(spark, data_dir))
+
+
+def clean_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load job: write the raw tables without copies and dangling ids; return the row counts."""
+    return cleaning.clean_tables_load(_t(spark, data_dir), fresh_folder(spark, "clean-tables"))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers who bought again in each later month."""
+    return customers.customer_cohort_retention(_t(spark, data_dir))
+
+
+def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of each newer order to arrive late, learned from earlier deliveries."""
+    return delivery_risk.late_delivery_risk(_t(spark, data_dir))
+
+
+def categories_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of categories in the same order, compared with chance."""
+    return categories.categories_bought_together(_t(spark, data_dir))
+
+
+def price_outliers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines priced ten times above or below the median of their category."""
+    return categories.price_outliers_by_category(_t(spark, data_dir))
+
+
+def category_spelling_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed categories that untranslated category names probably mean."""
+    return cleaning.category_spelling_matches(_t(spark, data_dir))
+
+
+def seller_idle_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps of a month or more in a seller's sales."""
+    return sellers.seller_idle_periods(_t(spark, data_dir))
+
+
 __all__ = sorted(
     name
     for name, value in dict(globals()).items()
     if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
 )
-
-
-def freight_share_by_seller_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Freight as a share of line price per purchase month and seller state."""
-    return basics.freight_share_by_seller_state(_t(spark, data_dir))

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the reports: adaptive execution re-plans joins and
 # partition counts from real sizes and splits skewed partitions.
@@ -49,6 +49,19 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"marketlens-{label}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back.
+
+    Cuts the lineage and survives lost executors. Spark may then read the rows
+    several times without computing them again, knows their size, and can split a
+    hot key of a join on them. The written folder stays until the checkpoint folder
+    is cleaned.
+    """
+    folder = fresh_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "marketlens") -> SparkSession:
     """A local session for development and tests."""
     builder = (
