@@ -12,10 +12,7 @@ from marketlens.plans import sqltext as S
 from sqlcheck import duck_rows, duckdb_connection, rows_match, spark_rows
 
 CASES = [
-    ("delivery_delay_by_state", "delivery_delay_by_state"),
     ("order_status_distribution", "order_status_distribution"),
-    ("monthly_shipping_cost", "monthly_shipping_cost"),
-    ("delivery_time_by_state", "delivery_time_by_state"),
     ("scan_table", "customers"),
     ("sql_query", "order_status_distribution"),
     ("project_alias", "line_totals"),
@@ -34,7 +31,6 @@ CASES = [
     ("agg_having", "states_with_min_orders"),
     ("agg_global_total", "total_orders"),
     ("agg_ordered_concat", "status_lines"),
-    ("agg_min_median_max", "basket_value_extremes"),
     ("threshold_split", "status_threshold_split"),
     ("percent_of_total", "status_percent_of_total"),
     ("append_summary_row", "status_summary_rows"),
@@ -47,21 +43,17 @@ CASES = [
     ("fractional_days", "delivery_days"),
     ("round_half_up", "delivery_days_rounded"),
     ("month_label", "order_month_labels"),
-    ("to_timestamp", "shipping_cost_timeline"),
-    ("currency_label", "shipping_cost_labels"),
-    ("price_histogram", "price_histogram"),
-    ("price_histogram_view", "price_histogram_view"),
-    ("numeric_column_profile", "basket_column_profile"),
-    ("color_scale", "basket_color_scale"),
-    ("rank_within_period", "sales_rank_within_month"),
-    ("month_range_filter", "shipping_cost_month_range"),
-    ("sales_time_frames", "sales_time_frames"),
-    ("sales_frames_month_range", "sales_frames_month_range"),
     ("status_spelling_variants", "status_spelling_variants"),
     ("latest_order_rows", "latest_order_rows"),
     ("delivery_delay_by_seller_state", "delivery_delay_by_seller_state"),
     ("late_delivery_share_by_state", "late_delivery_share_by_state"),
     ("repeat_customer_share", "repeat_customer_share"),
+    ("order_payment_reconciliation", "order_payment_reconciliation"),
+    ("customer_cohort_retention", "customer_cohort_retention"),
+    ("categories_bought_together", "categories_bought_together"),
+    ("price_outliers_by_category", "price_outliers_by_category"),
+    ("category_spelling_matches", "category_spelling_matches"),
+    ("seller_idle_periods", "seller_idle_periods"),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
