@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,7 @@ TOKENS = 64
 # than 32 with a chance of 2e-8.
 SHARED_TOKENS = 32
 SECOND_CHOICE = 4  # one node in so many chooses two places
-SMALL_NODE = 256
+SMALL_NODE = 1024
 BLOCK_TEXTS = 2048
 MISSED = 1e-6  # chance to miss a pair at 0.8 that is told apart from others three levels deep
 LEVELS = 3
@@ -146,8 +147,7 @@ def _compared(members: DataFrame) -> DataFrame:
         if held:
             yield pd.DataFrame(compare(held), columns=["leader", "doc_id"])
 
-    rows = members.select("node", "block", "doc_id", "first", "stray", "tokens")
-    return rows.repartition("node", "block").sortWithinPartitions("node", "block").mapInPandas(compare_nodes, "leader long, doc_id long")
+    return members.repartition("node", "block").sortWithinPartitions("node", "block").mapInPandas(compare_nodes, "leader long, doc_id long")
 
 
 def candidates(texts: DataFrame, trees: int, small_node: int = SMALL_NODE, block_texts: int = BLOCK_TEXTS) -> DataFrame:
@@ -159,29 +159,31 @@ def candidates(texts: DataFrame, trees: int, small_node: int = SMALL_NODE, block
     as it is alone, whatever its size.
     """
     nodes = texts.select("doc_id", "tokens", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(trees).cast("long"))).alias("node"))
-    found = None
+    columns = ["node", "block", "doc_id", "first", "stray", "tokens"]
+    to_compare, alike = [], []
     while True:
         branched = _branched(nodes)
         sizes = branched.groupBy("node").agg(F.count(F.lit(1)).alias("texts"), F.min("doc_id").alias("first")).filter("texts > 1")
         # Spark can split a node with many texts in a join with stored rows.
         met = stored(branched.join(stored(sizes, "node-sizes"), "node").join(texts, "doc_id"), "nodes")
-        few = met.filter(F.col("texts") <= small_node).withColumns({"block": F.lit(0), "stray": F.lit(True)})
-        found = _compared(few) if found is None else found.union(_compared(few))
+        few = met.filter(F.col("texts") <= small_node).withColumns({"block": F.lit(0).cast("long"), "stray": F.lit(True)})
+        to_compare.append(few.select(columns))
 
         many = met.filter(F.col("texts") > small_node)
         firsts = stored(many.filter("doc_id = first").select("node", F.col("tokens").alias("first_tokens")), "first-texts")
         if firsts.isEmpty():
-            return found.distinct()
+            break
         many = stored(many.join(firsts, "node").withColumn("stray", ~_may_be_alike("tokens", "first_tokens")).drop("first_tokens"), "large-nodes")
-        found = found.union(many.filter("not stray").select(F.col("first").alias("leader"), "doc_id"))
+        alike.append(many.filter("not stray").select(F.col("first").alias("leader"), "doc_id"))
         strays = stored(many.filter("stray").groupBy("node").agg(F.count(F.lit(1)).alias("strays")), "strays")
 
         ending = many.join(strays.filter(F.col("strays") <= small_node), "node")
         blocks = F.ceil(F.col("texts") / block_texts)
         own = F.array(F.pmod(F.xxhash64("doc_id"), blocks))
         everywhere = F.sequence(F.lit(0).cast("long"), blocks - 1)
-        found = found.union(_compared(ending.withColumn("block", F.explode(F.when(F.col("stray"), everywhere).otherwise(own)))))
+        to_compare.append(ending.withColumn("block", F.explode(F.when(F.col("stray"), everywhere).otherwise(own))).select(columns))
         nodes = many.join(strays.filter(F.col("strays") > small_node), "node").select("doc_id", "tokens", "node")
+    return reduce(DataFrame.union, alike, _compared(reduce(DataFrame.union, to_compare))).distinct()
 
 
 def near_copies(docs: DataFrame, like: Likeness = ALIKE, missed: float = MISSED, small_node: int = SMALL_NODE) -> DataFrame:

@@ -17,8 +17,6 @@ def _point_to_least(links: DataFrame, both_ways: bool) -> DataFrame:
     if both_ways:
         links = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = links.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-    # Spark can split an id with most of the links in a join with stored rows.
-    least = stored(least, "least")
     near = links.join(least, "a")
     if both_ways:
         moved = near.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
