@@ -11,12 +11,12 @@ a few hundred kilobytes, which every task gets.
 
 from __future__ import annotations
 
-import re
 import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ STEPS = 500
 BATCH = 64
 LEARNING_RATE = 0.05
 
-_OTHER = re.compile(r"[\W\d_]+")
+_OTHER = regex.compile(r"\P{L}+")  # number signs such as ½ or Ⅷ are no letters
 
 
 def letter_windows(text: str) -> np.ndarray:
