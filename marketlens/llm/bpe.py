@@ -5,7 +5,8 @@ passage that several documents share is cut into the same chunks wherever it
 stands. The ids of a chunk are kept and reused. A cut may fall inside a token;
 therefore only the part of a chunk between two safe places is kept, and the text
 around each join is encoded again from the last safe place before it to the
-first one after it. At a safe place (white space after a printable character) no
+first one after it. What has to be encoded is cut at its safe places too, and the ids
+of the words between them are kept, up to a fixed number. At a safe place (white space after a printable character) no
 token can cross, so both sides agree with an encoding of the whole text exactly.
 """
 
@@ -17,6 +18,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,10 +31,13 @@ from marketlens.llm.common import filled_id, restored_id
 CHUNK_BITS = 9
 WINDOW_DOUBLINGS = 4
 KEPT_BYTES = 48 << 20
+KEPT_WORDS = 400_000
 SLICE_CHARS = 1 << 20
 
 _FIRST_SAFE = re.compile(rb"[!-~](?=[ \n])")
 _LAST_SAFE = re.compile(rb"(?s).*[!-~](?=[ \n])")
+# From one safe place to the next.
+_WORD = re.compile(rb"(?s)(?=.)[ \n]*[^ \n]*(?:(?<![!-~])[ \n]+[^ \n]*)*")
 
 
 def cut_places(data: np.ndarray, bits: int = CHUNK_BITS) -> np.ndarray:
@@ -65,8 +70,13 @@ class ChunkTokenizer:
         self.chunk_bits = chunk_bits
         self.chunks: dict[bytes, tuple | None] = {}
         self.joins: dict[bytes, list[int]] = {}
+        self.words: dict[bytes, list[int]] = {}
         self.kept = 0
         self._token_bytes = self._read_token_bytes(path)
+        self._token_sizes = np.zeros(max(self._token_bytes) + 1, np.int64)
+        for i, token in self._token_bytes.items():
+            self._token_sizes[i] = len(token)
+        self.decimals = [str(i) for i in range(len(self._token_sizes))]
 
     def _read_token_bytes(self, path: str) -> dict[int, bytes]:
         """The bytes of every token; the vocabulary writes each byte as a printable character."""
@@ -80,9 +90,26 @@ class ChunkTokenizer:
             for token, i in self.tokenizer.get_vocab().items()
         }
 
+    def _encode_words(self, words: list[bytes]) -> None:
+        """Learn the ids of ``words``, most of them with a single call."""
+        inner = [w for w in words if w[0] in b" \n" and 33 <= w[-1] <= 126]
+        if inner:
+            ids = self.tokenizer.encode(b"".join(inner).decode(), add_special_tokens=False).ids
+            ends = np.searchsorted(np.cumsum(self._token_sizes[ids]), np.cumsum([len(w) for w in inner])) + 1
+            self.words.update((w, ids[a:b]) for w, a, b in zip(inner, [0, *ends.tolist()], ends.tolist()))
+        outer = list(set(words).difference(inner))
+        found = self.tokenizer.encode_batch([w.decode() for w in outer], add_special_tokens=False)
+        self.words.update((w, encoding.ids) for w, encoding in zip(outer, found))
+
     def _encode(self, texts: list[bytes]) -> list[list[int]]:
-        found = self.tokenizer.encode_batch([text.decode() for text in texts], add_special_tokens=False)
-        return [encoding.ids for encoding in found]
+        split = [_WORD.findall(text) for text in texts]
+        new = list(set(chain.from_iterable(split)).difference(self.words))
+        self._encode_words(new)
+        ids = [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split]
+        if len(self.words) > KEPT_WORDS:
+            for word in new:
+                del self.words[word]
+        return ids
 
     def _learn_chunks(self, chunks: Iterable[bytes]) -> None:
         new = list(set(chunks).difference(self.chunks))
@@ -191,7 +218,7 @@ def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
             for part in _slices(batch):
                 rows = []
                 for doc_id, ids in zip(part["doc_id"], coder.encode([text or "" for text in part["text"]])):
-                    listed = hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+                    listed = hashlib.sha256(",".join(map(coder.decimals.__getitem__, ids)).encode()).hexdigest()
                     decoded = hashlib.sha256(coder.decode(ids).encode()).hexdigest()
                     rows.append((doc_id, len(ids), listed, decoded))
                 yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])

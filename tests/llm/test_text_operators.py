@@ -155,3 +155,7 @@ def test_empty_tables_give_empty_results(docs):
     assert packing.pack_documents(none, _word_file()).count() == 0
     assert bpe.token_digests(none, _byte_file()).count() == 0
     assert language.cross_checked_languages(none).count() == 0
+
+
+def test_number_signs_are_no_letters():
+    assert [len(language.letter_windows(text)) for text in ("½ ²", "Ⅷ", "①", "12", "", "a½", "é")] == [0, 0, 0, 0, 0, 1, 1]
