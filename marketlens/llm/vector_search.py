@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from marketlens.llm.common import stored
 from marketlens.llm.hilbert import hilbert_positions
@@ -43,18 +45,20 @@ def valid_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id, embedding`` of the rows that have a direction.
 
     Null vectors, those with null, infinite or NaN components and zero vectors
-    are left out, and so are vectors whose length differs from the most common and
-    rows without an id. Of rows with the same id the smallest vector counts.
+    are left out, and so are rows without an id. Of rows with the same id the
+    smallest vector counts. Components keep their stored precision.
     """
     finite = F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     )
-    usable = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).filter(
-        F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    )
-    sizes = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alike = usable.filter(F.size("embedding") == (sizes["n"] if sizes else 0))
-    return alike.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    single = vectors.schema["embedding"].dataType == ArrayType(FloatType(), vectors.schema["embedding"].dataType.containsNull)
+    usable = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>" if single else "array<double>"))
+    usable = usable.filter(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors).astype(np.float64)
 
 
 def _curve_keys(ordering: int, unit: np.ndarray) -> np.ndarray:
@@ -75,12 +79,13 @@ def _ordered(groups: DataFrame, orderings: int, blocks: int) -> DataFrame:
         for batch in batches:
             if batch.empty:
                 continue
-            matrix = np.stack(batch["embedding"])
+            matrix = _matrix(batch["embedding"])
             unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
             for ordering in range(orderings):
                 yield batch.assign(ordering=ordering, key=_curve_keys(ordering, unit))
 
-    schema = "group_id long, embedding array<double>, asked boolean, ordering int, key long"
+    components = groups.schema["embedding"].dataType.simpleString()
+    schema = f"group_id long, embedding {components}, asked boolean, ordering int, key long"
     return (
         groups.select("group_id", "embedding", "asked")
         .mapInPandas(keys, schema)
@@ -108,11 +113,11 @@ def _best_of_block(queries: pd.DataFrame, block: pd.DataFrame, count: int) -> pd
     if not block.empty:
         # Ids ascend, so a stable sort gives ties to the smaller id.
         block = block.sort_values("group_id")
-        ids, right = block["group_id"].to_numpy(), np.stack(block["embedding"])
+        ids, right = block["group_id"].to_numpy(), _matrix(block["embedding"])
         lengths = np.linalg.norm(right, axis=1)
         for at in range(0, len(queries), SLICE_QUERIES):
             some = queries.iloc[at : at + SLICE_QUERIES]
-            left = np.stack(some["embedding"])
+            left = _matrix(some["embedding"])
             scores = left @ right.T / (np.linalg.norm(left, axis=1)[:, None] * lengths)
             best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
             found.append(
@@ -142,13 +147,28 @@ def nearest_neighbours(
     id is divisible by ``query_every``; every other row is a candidate. Returns
     ``query_id, rank, vec_id, score`` with the cosine as score, ties to the
     smaller id. Rows without a direction (see :func:`valid_vectors`) take no
-    part. A query with fewer than ``k`` candidates gets them all.
+    part. A query with fewer than ``k`` candidates gets them all. Only vectors of
+    the same length are compared; each length, usually one per model, is searched
+    on its own.
 
     The queries that reach a block are dealt into parts of about
     ``group_queries``, each with its own copy of the block, so the memory of a
     task does not grow with the table.
     """
-    usable = stored(valid_vectors(vectors), "vectors")
+    usable = stored(valid_vectors(vectors).withColumn("length", F.size("embedding")), "vectors")
+    lengths = sorted(row["length"] for row in usable.select("length").distinct().collect()) or [0]
+    found = [
+        _nearest_of_one_length(
+            usable.filter(F.col("length") == n).drop("length"), query_every, k, orderings, window_share, block_rows, group_queries
+        )
+        for n in lengths
+    ]
+    return reduce(DataFrame.union, found)
+
+
+def _nearest_of_one_length(
+    usable: DataFrame, query_every: int, k: int, orderings: int, window_share: float, block_rows: int, group_queries: int
+) -> DataFrame:
     by_id = Window.partitionBy("embedding").orderBy("vec_id")
     is_query = F.col("vec_id") % query_every == 0
     # The smallest k + 1 ids of equal vectors are all that any answer can name.

@@ -185,3 +185,13 @@ def test_memory_of_a_comparison_does_not_grow_with_the_queries():
     tracemalloc.stop()
     # All scores at once would be 160 MB.
     assert len(found) == 12 * 20_000 and peak < 50e6
+
+
+def test_vectors_of_two_lengths_find_their_own_kind(spark):
+    rows = [(i, [1.0, float(i), 2.0]) for i in range(20)] + [(100 + i, [float(i), 1.0]) for i in range(4)]
+    for kind in ("float", "double"):
+        vectors = spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>")
+        found = {}
+        for row in vector_search.nearest_neighbours(vectors, query_every=50).collect():
+            found.setdefault(row.query_id, []).append(row.vec_id)
+        assert found == {0: [1, 2, 3, 4, 5], 100: [101, 102, 103]}
