@@ -120,7 +120,9 @@ def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept workbook datasets with their place and row count, nothing written."""
-    return export.bundle_summary(export.workbook_bundle(_t(spark, data_dir)))
+    t = _t(spark, data_dir)
+    pairs = {"freight_vs_payment": reports.count_freight_payment_pairs(t)}
+    return export.bundle_summary(export.workbook_bundle(t), row_counts=pairs)
 
 
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:

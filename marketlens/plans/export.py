@@ -75,16 +75,22 @@ def workbook_bundle(t: Tables) -> "OrderedDict[str, DataFrame]":
     )
 
 
-def bundle_summary(bundle: "OrderedDict[str, DataFrame]", always: frozenset[str] = ALWAYS_WRITTEN) -> DataFrame:
+def bundle_summary(
+    bundle: "OrderedDict[str, DataFrame]",
+    always: frozenset[str] = ALWAYS_WRITTEN,
+    row_counts: dict[str, DataFrame] | None = None,
+) -> DataFrame:
     """``dataset, position, row_count`` of the datasets kept in a bundle.
 
     A dataset is kept when it has rows or is listed in ``always``; position
     is its 1-based place among kept datasets. Counting happens in Spark: one
-    global count per dataset, combined into a single small result.
+    global count per dataset, combined into a single small result. ``row_counts``
+    may give, with one ``row_count`` each, cheaper plans that count the same rows.
     """
     counts = None
     for i, (name, df) in enumerate(bundle.items()):
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        counted = (row_counts or {}).get(name) or df.agg(F.count(F.lit(1)).alias("row_count"))
+        part = counted.select(
             F.lit(name).alias("dataset"), F.lit(i).alias("_order"), "row_count"
         )
         counts = part if counts is None else counts.unionByName(part)

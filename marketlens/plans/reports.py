@@ -291,8 +291,7 @@ def freight_vs_payment(t: Tables) -> DataFrame:
     """Line freight against payment value for every line-payment pair of an order.
 
     An order with m lines, n payments and r stored rows gives m x n x r
-    pairs. All three inputs are joined on ``order_id``; an order with a very
-    large share of the lines is salted over several tasks.
+    pairs. All three inputs are joined on ``order_id``.
     """
     items = t.items.filter(F.col("freight_value").isNotNull()).select("order_id", "freight_value")
     payments = t.payments.filter(F.col("payment_value").isNotNull()).select("order_id", "payment_value")
@@ -424,3 +423,13 @@ def monthly_sales_by_state(t: Tables, sort: bool = True) -> DataFrame:
         .select("month", "customer_state", to_double("total_sales").alias("total_sales"))
     )
     return out.orderBy(F.col("month").asc_nulls_last(), F.col("total_sales").desc_nulls_first()) if sort else out
+
+
+def count_freight_payment_pairs(t: Tables) -> DataFrame:
+    """``row_count`` of :func:`freight_vs_payment`, from the rows of each order instead of their pairs."""
+    one, none = F.lit(1), F.lit(0)
+    lines = t.items.filter("freight_value IS NOT NULL").select("order_id", one.alias("lines"), none.alias("payments"), none.alias("rows"))
+    payments = t.payments.filter("payment_value IS NOT NULL").select("order_id", none, one, none)
+    stacked = lines.union(payments).union(t.orders.select("order_id", none, none, one))
+    per_order = stacked.filter("order_id IS NOT NULL").groupBy("order_id").agg(*(F.sum(c).alias(c) for c in ("lines", "payments", "rows")))
+    return per_order.agg(F.coalesce(F.sum(F.col("lines") * F.col("payments") * F.col("rows")), F.lit(0)).alias("row_count"))

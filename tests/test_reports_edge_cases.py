@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from builders import tables, ts
-from marketlens.plans import reports
+from marketlens.plans import derived, reports
 from marketlens.plans.export import workbook_bundle
 
 
@@ -393,3 +393,23 @@ def test_freight_share_is_of_summed_amounts(spark):
 
     rows = {(str(r[0]), r[1]): r[2] for r in basics.freight_share_by_seller_state(_shop(spark)).collect()}
     assert rows == {("2022-01-01", "SS"): 0.2, ("None", "TT"): 0.25}
+
+
+def test_shipping_cost_texts_and_range(spark):
+    month = ts("2022-01-01")
+    t = _shop(spark)
+    assert [(r[0] and str(r[0]), r[2]) for r in derived.shipping_cost_labels(t).collect()] == [("2022-01-01", "$4.00"), (None, "$1.50")]
+    assert [tuple(r) for r in derived.shipping_cost_timeline(t).collect()] == [(month, 4.0), (None, 1.5)]
+    assert [tuple(r) for r in derived.shipping_cost_month_range(t).collect()] == [(month.date(), 4.0)]
+    assert derived.shipping_cost_month_range(t, "2022-02-01", "2022-12-01").collect() == []
+
+
+def test_order_values_and_price_bins(spark):
+    t = _shop(spark)
+    assert [tuple(r) for r in derived.basket_value_extremes(t).collect()] == [(8.0, 44.0, 80.0)]
+    assert [r[-1] for r in derived.price_histogram(t, bins=2).collect()] == [3, 2]
+
+
+def test_pairs_are_counted_without_building_them(spark):
+    for t in (_shop(spark), tables(spark)):
+        assert reports.count_freight_payment_pairs(t).first()[0] == reports.freight_vs_payment(t).count()
