@@ -68,15 +68,18 @@ def _value_at(values: DataFrame, n: int, rank: int, max_slice: int) -> float:
     return _at_ranks(values, rank)[0]
 
 
+def values_at_ranks(values: DataFrame, n: int, ranks: list[int], max_slice: int = MAX_SLICE_ROWS) -> list[float]:
+    """The values at ``ranks``, from 0, among the ``n`` non-NULL doubles in ``values.x``, in ascending order."""
+    if n <= max_slice:
+        return _at_ranks(values, *ranks)
+    return [_value_at(values, n, rank, max_slice) for rank in ranks]
+
+
 def _exact_median(values: DataFrame, n: int, max_slice: int) -> float | None:
     """The interpolated median of ``values.x`` (``n`` non-NULL rows)."""
     if n == 0:
         return None
-    ranks = (n - 1) // 2, n // 2
-    if n <= max_slice:
-        v1, v2 = _at_ranks(values, *ranks)
-    else:
-        v1, v2 = (_value_at(values, n, rank, max_slice) for rank in ranks)
+    v1, v2 = values_at_ranks(values, n, [(n - 1) // 2, n // 2], max_slice)
     return v1 + (v2 - v1) * 0.5
 
 

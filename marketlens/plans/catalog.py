@@ -19,6 +19,7 @@ from marketlens.plans import (
     delivery_risk,
     derived,
     export,
+    forecast,
     payments,
     reports,
     sellers,
@@ -455,6 +456,26 @@ def seller_idle_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.seller_idle_periods(_t(spark, data_dir))
 
 
+def category_sales_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of each category divided among the ways they were paid."""
+    return categories.category_sales_by_payment_type(_t(spark, data_dir))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers graded by how recently, how often and for how much they bought."""
+    return customers.customer_segments(_t(spark, data_dir))
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, late hand-overs, late deliveries and cancellations of each seller."""
+    return sellers.seller_scorecard(_t(spark, data_dir))
+
+
+def sales_forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected sales of the next three months per customer state."""
+    return forecast.sales_forecast_by_state(_t(spark, data_dir))
+
+
 __all__ = sorted(
     name
     for name, value in dict(globals()).items()

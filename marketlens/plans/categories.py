@@ -81,3 +81,30 @@ def price_outliers_by_category(t: Tables, factor: int | str = 10) -> DataFrame:
         .filter((doubled >= median * times) | (doubled * times <= median))
         .select("order_id", "order_item_id", "category_name", to_double("price").alias("price"), (F.col("doubled_median") / 200).alias("median_price"))
     )
+
+
+def category_sales_by_payment_type(t: Tables) -> DataFrame:
+    """Sales of each category by the way they were paid, no sale counted twice.
+
+    The price of a line is divided among the payment types of its order in
+    proportion to what was paid with each; it goes to ``payment_type`` NULL if
+    nothing was. Orders of any status count, payments above 0 only, and repeated
+    lines and payments once. Both sides are summed per order before they meet, so
+    lines are never paired with single payments.
+    """
+    lines = t.items.groupBy("order_id", "order_item_id").agg(F.min("product_id").alias("product_id"), F.min("price").alias("price"))
+    sales = (
+        lines.filter("price IS NOT NULL")
+        .join(_product_categories(t), "product_id")
+        .groupBy("order_id", "category_name")
+        .agg(F.sum("price").cast("double").alias("sales"))
+    )
+    payments = t.payments.groupBy("order_id", "payment_sequential").agg(F.min("payment_type").alias("payment_type"), F.min("payment_value").alias("paid"))
+    # An order has no more rows here than there are payment types.
+    paid = payments.filter("paid > 0").groupBy("order_id", "payment_type").agg(F.sum("paid").cast("double").alias("paid"))
+    part = F.col("paid") / F.sum("paid").over(Window.partitionBy("order_id"))
+    return (
+        sales.join(paid.select("order_id", "payment_type", part.alias("part")), "order_id", "left")
+        .groupBy("category_name", "payment_type")
+        .agg(F.sum(F.col("sales") * F.coalesce("part", F.lit(1.0))).alias("sales"))
+    )

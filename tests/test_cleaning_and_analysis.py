@@ -5,7 +5,7 @@ import os
 
 from builders import tables, ts
 from marketlens.operators.median import doubled_medians
-from marketlens.plans import categories, cleaning, customers, delivery_risk, payments, sellers
+from marketlens.plans import categories, cleaning, customers, delivery_risk, forecast, payments, reports, sellers
 from marketlens.sources.tables import load_tables
 
 
@@ -168,3 +168,88 @@ def test_nothing_to_learn_from_gives_no_risk(spark):
     newer = {"order_id": 1, "order_status": "x", "order_purchase_timestamp": ts("2023-08-01"), "order_estimated_delivery_date": ts("2023-08-09")}
     got = delivery_risk.late_delivery_risk(tables(spark, shop_orders=[newer, newer])).collect()
     assert [(r.order_id, r.late_risk) for r in got] == [(1, None)] * 2
+
+
+def test_a_price_is_divided_among_the_payment_types_of_its_order(spark):
+    def by(order, number, kind, value):
+        return {**_paid(order, number, value), "payment_type": kind}
+
+    t = tables(
+        spark,
+        **_products("a", "b"),
+        order_items=[_line(1, 1, price=90), _line(1, 1, price=90), _line(1, 2, 2, price=15), _line(2, 1, price=7), _line(3, 1, price=None), _line(4, 1, 9)],
+        order_payments=[by(1, 1, "card", 60), by(1, 1, "card", 60), by(1, 2, "slip", 50), by(1, 3, "card", 40), by(1, 4, "gift", 0), by(2, 1, "card", -1)],
+    )
+    got = {(r[0], r[1]): round(r[2], 9) for r in categories.category_sales_by_payment_type(t).collect()}
+    assert got == {("A", "card"): 60, ("A", "slip"): 30, ("B", "card"): 10, ("B", "slip"): 5, ("A", None): 7}
+
+
+def test_grades_equal_a_count_of_smaller_customers(spark):
+    bought = [(i, i * i % 13 % 8, f"2022-01-{1 + i * 7 % 11:02d}") for i in range(60)] + [(1, 50, "2023-01-01"), (90, None, "2022-01-01"), (91, 51, None)]
+    orders = [{"order_id": o, "order_status": "x", "customer_id": c, "order_purchase_timestamp": d and ts(d)} for o, c, d in bought]
+    items = [_line(o, n, price=None if o % 9 == 4 else o % 5) for o in range(40) for n in (1, 2)]
+    rows = customers.customer_segments(tables(spark, shop_orders=orders * 2, order_items=items * 2)).collect()
+    want = {}
+    for o, c, d in bought:
+        if c is not None and d:
+            last, count, spent = want.get(c, (ts(d), 0, 0))
+            want[c] = max(last, ts(d)), count + 1, spent + (2 * (o % 5) if o < 40 and o % 9 != 4 else 0)
+    assert {r.customer_id: (r.last_purchase, r.orders, r.spent) for r in rows} == want
+
+    def grades(values):
+        return tuple(1 + 5 * sum(w[i] < values[i] for w in want.values()) // len(want) for i in range(3))
+
+    assert {r.customer_id: tuple(r)[4:] for r in rows} == {c: grades(v) for c, v in want.items()}
+    assert customers.customer_segments(tables(spark)).count() == 0
+
+
+def test_scorecard_takes_shares_of_the_orders_that_can_be_told(spark):
+    def order(i, status="x", carrier=None, arrived=None, promised=None):
+        names = ("order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date")
+        return {"order_id": i, "order_status": status, **{n: d and ts(d) for n, d in zip(names, (carrier, arrived, promised))}}
+
+    def line(order_id, number, seller, limit, price=10):
+        return {**_line(order_id, number, seller=seller, price=price), "shipping_limit_date": ts(limit)}
+
+    t = tables(
+        spark,
+        shop_orders=[
+            order(1, "canceled", "2022-01-05"),
+            order(1, "x", "2022-01-02", "2022-01-09", "2022-01-08"),
+            order(2, "Canceled", None, "2022-01-09", "2022-01-09"),
+            order(3, carrier="2022-01-01", arrived="2022-01-02"),
+        ],
+        order_items=[line(1, 1, 7, "2022-01-04"), line(1, 1, 7, "2022-01-04"), line(1, 2, 7, "2022-01-09"), line(1, 3, 8, "2022-01-05", None)]
+        + [line(2, 1, 7, "2022-01-01"), line(3, 1, 7, "2022-01-01"), line(9, 1, 7, "2022-01-01")],
+    )
+    got = {r.seller_id: tuple(r)[1:] for r in sellers.seller_scorecard(t).collect()}
+    assert got == {7: (4, 50.0, 0.5, 0.5, 1 / 3), 8: (1, None, 0.0, 1.0, 1.0)}
+
+
+def _sales(*monthly):
+    """Tables with one order of the given price per ``(state, month, price)``."""
+    states = sorted({s for s, _, _ in monthly}, key=str)
+    return {
+        "customers": [{"customer_id": i, "customer_state": s} for i, s in enumerate(states)],
+        "shop_orders": [
+            {"order_id": i, "order_status": "x", "customer_id": states.index(s), "order_purchase_timestamp": ts(m)} for i, (s, m, _) in enumerate(monthly)
+        ],
+        "order_items": [_line(i, 1, price=p) for i, (_, _, p) in enumerate(monthly)],
+    }
+
+
+def test_forecast_extends_the_line_of_all_states(spark):
+    # In all 10, 20, 0 and 40 from June to September; later months must not matter.
+    t = tables(spark, **_sales(("AA", "2023-06-02", 10), ("AA", "2023-07-02", 15), (None, "2023-07-09", 5), ("AA", "2023-09-30", 40), ("BB", "2023-10-01", 999)))
+    got = {(str(r.month), r.customer_state): round(r.expected_sales, 6) for r in forecast.sales_forecast_by_state(t).collect()}
+    line = {"2023-10-01": 35.0, "2023-11-01": 42.0, "2023-12-01": 49.0}
+    assert got == {(m, s): round(v * part, 6) for m, v in line.items() for s, part in (("AA", 65 / 70), (None, 5 / 70))}
+    assert forecast.sales_forecast_by_state(tables(spark)).count() == 0
+
+
+def test_forecast_is_close_to_what_followed(spark, data_root):
+    t = load_tables(spark, os.path.join(data_root, "sf0.1"))
+    expected = {(r.month, r.customer_state): r.expected_sales for r in forecast.sales_forecast_by_state(t).collect()}
+    actual = {(r.month, r.customer_state): r.total_sales or 0 for r in reports.monthly_sales_by_state(t).collect()}
+    missed = sum(abs(v - actual.get(k, 0)) for k, v in expected.items())
+    assert missed < 0.5 * sum(actual.get(k, 0) for k in expected)

@@ -54,6 +54,9 @@ CASES = [
     ("price_outliers_by_category", "price_outliers_by_category"),
     ("category_spelling_matches", "category_spelling_matches"),
     ("seller_idle_periods", "seller_idle_periods"),
+    ("category_sales_by_payment_type", "category_sales_by_payment_type"),
+    ("customer_segments", "customer_segments"),
+    ("seller_scorecard", "seller_scorecard"),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
