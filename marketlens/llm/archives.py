@@ -87,6 +87,8 @@ def write_packages(
         .agg(F.max("page_id").alias("kept"), F.count(F.lit(1)).alias("copies"))
         .filter("copies > 1")
     )
+    # Stored, the digests let Spark split a payload that most pages have.
+    shared = stored(shared, "shared-payloads")
     # A response refers to itself.
     refers_to = F.coalesce("kept", "page_id").alias("refers_to")
     rows = rows.join(shared, "sha1", "left").select("page_id", "url", "payload", "sha1", refers_to)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
 # Elements whose content is never text of the page.
@@ -32,13 +34,13 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Element:
     """An open element. Elements of equal ancestry and names are the same object."""
 
-    __slots__ = ("tag", "names", "parent", "children", "linked", "score")
+    __slots__ = ("tag", "names", "parent", "children", "linked", "known")
 
     def __init__(self, tag: str, names: tuple[str, ...], parent: Element | None):
         self.tag, self.names, self.parent = tag, names, parent
         self.children: dict[tuple[str, str], Element] = {}
         self.linked = tag == "a" or (parent is not None and parent.linked)
-        self.score = None
+        self.known: tuple[frozenset[str], float] | None = None
 
     def open(self, tag: str, attributes: str) -> Element:
         child = self.children.get((tag, attributes))
@@ -48,13 +50,15 @@ class Element:
             child = self.children[tag, attributes] = Element(tag, names, self)
         return child
 
+    def added_features(self) -> set[str]:
+        """What this element adds to the features of its parent, for all text in it."""
+        return {f"in {self.tag}", f"in {self.parent.tag} {self.tag}", *(f"named {name}" for name in self.names)}
+
     def features(self) -> set[str]:
         """The tags and names around a text, with each tag's closest block ancestor."""
         found, at = {f"own {self.tag}"}, self
         while at.parent is not None:
-            found.add(f"in {at.tag}")
-            found.add(f"in {at.parent.tag} {at.tag}")
-            found.update(f"named {name}" for name in at.names)
+            found |= at.added_features()
             at = at.parent
         return found
 
@@ -74,7 +78,9 @@ def text_blocks(page: str, root: Element) -> list[Block]:
     """
     blocks: list[Block] = []
     pieces: list[str] = []
-    linked, at, block_element, done = 0, root, root, 0
+    linked, block_element, done = 0, root, 0
+    # The open elements, and the places of each tag among them.
+    path, places = [root], defaultdict(list)
 
     def finish() -> None:
         nonlocal linked
@@ -88,16 +94,18 @@ def text_blocks(page: str, root: Element) -> list[Block]:
         nonlocal linked
         text = html.unescape(raw) if "&" in raw else raw
         pieces.append(text)
-        if at.linked:
+        if path[-1].linked:
             linked += len(text)
 
+    def innermost(tags: Iterable[str]) -> int:
+        return max((places[tag][-1] for tag in tags if places.get(tag)), default=0)
+
     def leave(tags: tuple[str, ...], barriers: set[str]) -> None:
-        nonlocal at
-        up = at
-        while up is not root and up.tag not in tags and up.tag not in barriers:
-            up = up.parent
-        if up is not root and up.tag in tags:
-            at = up.parent
+        place = innermost(tags)
+        if place and place > innermost(barriers):
+            for element in path[place:]:
+                places[element.tag].pop()
+            del path[place:]
 
     for match in _MARKUP.finditer(page):
         if match.start() > done:
@@ -118,9 +126,10 @@ def text_blocks(page: str, root: Element) -> list[Block]:
                 if tag in SIBLINGS:
                     leave(SIBLINGS[tag], CONTAINERS - set(SIBLINGS[tag]))
             if tag not in EMPTY and not match[4].endswith("/"):
-                at = at.open(tag, match[4])
+                places[tag].append(len(path))
+                path.append(path[-1].open(tag, match[4]))
         if tag not in INLINE:
-            block_element = at
+            block_element = path[-1]
     take(page[done:])
     finish()
     return blocks

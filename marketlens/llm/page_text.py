@@ -82,11 +82,29 @@ class BlockLabeller:
                 change -= LEARNING_RATE * pairs / np.sqrt(change_squares)
         return cls(dict(zip(names, weights.tolist())), change)
 
+    def _around(self, element: Element) -> float:
+        """The weight of what surrounds an element, built on that of its parent.
+
+        Only features with a weight are remembered, and an element that adds none
+        shares the set of its parent, so deep nesting costs no more than wide pages.
+        """
+        if element.known:
+            return element.known[1]
+        path = []
+        while element.known is None and element.parent is not None:
+            path.append(element)
+            element = element.parent
+        features, weight = element.known or (frozenset(), 0.0)
+        for inner in reversed(path):
+            added = {name for name in inner.added_features() if name in self.weights and name not in features}
+            if added:
+                features, weight = features | added, weight + sum(self.weights[name] for name in added)
+            inner.known = features, weight
+        return weight
+
     def _score(self, block: Block) -> float:
-        element = block.element
-        if element.score is None:
-            element.score = sum(self.weights.get(name, 0.0) for name in element.features())
-        return element.score + sum(self.weights.get(name, 0.0) for name in _look(block.text, block.link_share))
+        own = self._around(block.element) + self.weights.get(f"own {block.element.tag}", 0.0)
+        return own + sum(self.weights.get(name, 0.0) for name in _look(block.text, block.link_share))
 
     def main_blocks(self, blocks: list[Block]) -> list[str]:
         """The texts of the blocks that the best labelling counts to the article."""

@@ -5,6 +5,7 @@ import hashlib
 import io
 import itertools
 import os
+import time
 import tracemalloc
 import zipfile
 
@@ -14,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.llm import archives, chat_format, page_text, url_rules, vector_search
+from marketlens.llm.page_blocks import Element, text_blocks
 from marketlens.llm.page_samples import MARK, labelled_pages
 from marketlens.llm.zip_directory import data_start, members
 
@@ -195,3 +197,25 @@ def test_vectors_of_two_lengths_find_their_own_kind(spark):
         for row in vector_search.nearest_neighbours(vectors, query_every=50).collect():
             found.setdefault(row.query_id, []).append(row.vec_id)
         assert found == {0: [1, 2, 3, 4, 5], 100: [101, 102, 103]}
+
+
+def test_deeply_nested_page_takes_time_in_step_with_its_length():
+    # A broken page, made up for the test: 40,000 elements that are never closed.
+    labeller = page_text.BlockLabeller.train(labelled_pages(50))
+    page = "".join(f'<div class="box{i}">word ' for i in range(40_000))
+    started = time.process_time()
+    blocks = text_blocks(page, Element("", (), None))
+    labeller.main_blocks(blocks)
+    assert len(blocks) == 40_000 and time.process_time() - started < 10
+
+
+def test_closing_tags_end_the_innermost_element_of_their_kind():
+    blocks = text_blocks("<ul><li>a<table><tr><td>b<li>c</table>d<li>e</ul>f</div>g", Element("", (), None))
+    tags = []
+    for block in blocks:
+        at, above = block.element, []
+        while at.parent:
+            above.append(at.tag)
+            at = at.parent
+        tags.append((block.text, " ".join(above[::-1])))
+    assert tags == [("a", "ul li"), ("b", "ul li table tr td"), ("c", "ul li table tr td li"), ("d", "ul li"), ("e", "ul li"), ("f", ""), ("g", "")]
