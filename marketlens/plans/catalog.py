@@ -26,7 +26,8 @@ from marketlens.plans import (
 )
 from marketlens.session import fresh_folder
 from marketlens.sources.sql import STATUS_COUNT_SQL, run_sql
-from marketlens.sources.tables import load_tables, read_table, table_path
+from marketlens.sources.tables import load_tables, read_table, stream_table, table_path
+from marketlens.streaming.open_orders import follow_open_orders
 
 
 def _t(spark: SparkSession, data_dir: str):
@@ -476,6 +477,12 @@ def sales_forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.sales_forecast_by_state(_t(spark, data_dir))
 
 
+def open_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders still under way and the stage of each, after following the whole extract."""
+    orders = stream_table(spark, table_path(data_dir, "shop_orders"), "shop_orders")
+    return follow_open_orders(orders, fresh_folder(spark, "open-orders"))
+
+
 __all__ = sorted(
     name
     for name, value in dict(globals()).items()

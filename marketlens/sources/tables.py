@@ -92,6 +92,19 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), SCHEMAS[name], name)
 
 
+def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """Follow the Parquet files at ``path``, one at least, as the marketplace table ``name``.
+
+    The schema stored now is checked against the declared one. A batch reads
+    ``files_per_batch`` new files at most.
+    """
+    stored = spark.read.parquet(path).schema
+    # A stream takes a plain path for a folder; only a pattern may also match a single file.
+    pattern = path.rstrip("/")[:-1] + f"[{path.rstrip('/')[-1]}]"
+    arriving = spark.readStream.schema(stored).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return conform(arriving, SCHEMAS[name], name)
+
+
 @dataclass
 class Tables:
     """The seven marketplace tables, read on first use.

@@ -57,6 +57,7 @@ CASES = [
     ("category_sales_by_payment_type", "category_sales_by_payment_type"),
     ("customer_segments", "customer_segments"),
     ("seller_scorecard", "seller_scorecard"),
+    ("open_orders_stream", "open_orders"),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
