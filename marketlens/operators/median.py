@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 BIN_UNITS = 4096
 
 
-def doubled_medians(df: DataFrame, group: str, value: str) -> DataFrame:
+def doubled_medians(df: DataFrame, group: str, value: str, times: str | None = None) -> DataFrame:
     """``group, doubled_median``: twice the median of the whole numbers in ``value``.
 
     The median is the middle value in ascending order, or the mean of the two
     middle ones; doubled, it is a whole number as well. Equal values are counted
     first. The counts are summed over wide bins to find the one or two that hold
     the middle, and only the values in these are put in order, so no task sorts a
-    whole group. NULL values are left out.
+    whole group. NULL values are left out. A row counts as often as the whole
+    number in ``times`` says, or once.
     """
     counts = (
         df.filter(F.col(value).isNotNull())
         .groupBy(group, F.col(value).cast("long").alias("_value"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
+        .agg(F.sum(times or F.lit(1)).alias("_rows"))
         .withColumn("_bin", F.floor(F.col("_value") / BIN_UNITS))
     )
     whole = Window.partitionBy(group)
@@ -37,5 +38,5 @@ def doubled_medians(df: DataFrame, group: str, value: str) -> DataFrame:
     last = F.col("_before") + F.sum("_rows").over(Window.partitionBy(group, "_bin").orderBy("_value"))
     placed = counts.join(middle, [group, "_bin"]).withColumn("_last", last)
     first = F.col("_last") - F.col("_rows")
-    times = ((first < low) & (F.col("_last") >= low)).cast("long") + ((first < high) & (F.col("_last") >= high)).cast("long")
-    return placed.groupBy(group).agg(F.sum(times * F.col("_value")).alias("doubled_median"))
+    middles = ((first < low) & (F.col("_last") >= low)).cast("long") + ((first < high) & (F.col("_last") >= high)).cast("long")
+    return placed.groupBy(group).agg(F.sum(middles * F.col("_value")).alias("doubled_median"))

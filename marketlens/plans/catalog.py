@@ -386,7 +386,9 @@ def color_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_color_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour-scale anchors for each numeric, non-identifier column of each kept dataset."""
-    return derived.workbook_color_anchors(export.workbook_bundle(_t(spark, data_dir)), always=export.ALWAYS_WRITTEN)
+    t = _t(spark, data_dir)
+    pairs = {"freight_vs_payment": reports.freight_payment_anchors(t)}
+    return derived.workbook_color_anchors(export.workbook_bundle(t), always=export.ALWAYS_WRITTEN, anchors=pairs)
 
 
 def rank_within_period(spark: SparkSession, data_dir: str) -> DataFrame:

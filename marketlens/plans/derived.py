@@ -77,18 +77,26 @@ def basket_value_extremes(t: Tables) -> DataFrame:
 
 
 def workbook_color_anchors(
-    bundle: dict[str, DataFrame], always: frozenset[str] = frozenset(), approx: bool = False
+    bundle: dict[str, DataFrame],
+    always: frozenset[str] = frozenset(),
+    approx: bool = False,
+    anchors: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Colour-scale anchors for each numeric, non-identifier column of each kept dataset.
 
     A dataset is kept when it has rows or is named in ``always``. Each
     dataset's numeric columns are computed once into the checkpoint folder,
-    and the emptiness test and profile read that copy.
+    and the emptiness test and profile read that copy. ``anchors`` may give, for
+    datasets that are dropped when empty, a cheaper plan of the same anchors with
+    one row per column.
     """
     rows = []
     spark = None
     for name, df in bundle.items():
         spark = df.sparkSession
+        if name in (anchors or {}):
+            rows += [(name, *row) for row in anchors[name].collect()]
+            continue
         cols = profile.numeric_columns(df, exclude_ids=True)
         if not cols:
             continue

@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 from marketlens.functions.numeric import mean_to_hundredths, to_double
 from marketlens.functions.time import MICROS_PER_HUNDREDTH_DAY, elapsed_micros, month_start
 from marketlens.operators.joins import broadcast_if_small
+from marketlens.operators.median import doubled_medians
+from marketlens.session import stored
 from marketlens.sources.tables import Tables
 
 DELIVERED = "delivered"
@@ -425,11 +427,41 @@ def monthly_sales_by_state(t: Tables, sort: bool = True) -> DataFrame:
     return out.orderBy(F.col("month").asc_nulls_last(), F.col("total_sales").desc_nulls_first()) if sort else out
 
 
-def count_freight_payment_pairs(t: Tables) -> DataFrame:
-    """``row_count`` of :func:`freight_vs_payment`, from the rows of each order instead of their pairs."""
+def _pairs_per_order(t: Tables) -> DataFrame:
+    """``order_id, lines, payments, rows``: how many of each make the pairs of :func:`freight_vs_payment`."""
     one, none = F.lit(1), F.lit(0)
     lines = t.items.filter("freight_value IS NOT NULL").select("order_id", one.alias("lines"), none.alias("payments"), none.alias("rows"))
     payments = t.payments.filter("payment_value IS NOT NULL").select("order_id", none, one, none)
     stacked = lines.union(payments).union(t.orders.select("order_id", none, none, one))
-    per_order = stacked.filter("order_id IS NOT NULL").groupBy("order_id").agg(*(F.sum(c).alias(c) for c in ("lines", "payments", "rows")))
-    return per_order.agg(F.coalesce(F.sum(F.col("lines") * F.col("payments") * F.col("rows")), F.lit(0)).alias("row_count"))
+    return stacked.filter("order_id IS NOT NULL").groupBy("order_id").agg(*(F.sum(c).alias(c) for c in ("lines", "payments", "rows")))
+
+
+def count_freight_payment_pairs(t: Tables) -> DataFrame:
+    """``row_count`` of :func:`freight_vs_payment`, from the rows of each order instead of their pairs."""
+    pairs = F.col("lines") * F.col("payments") * F.col("rows")
+    return _pairs_per_order(t).agg(F.coalesce(F.sum(pairs), F.lit(0)).alias("row_count"))
+
+
+def freight_payment_anchors(t: Tables) -> DataFrame:
+    """``column_name, min_value, median_value, max_value`` of :func:`freight_vs_payment`, without building its pairs.
+
+    A freight value is in as many pairs as its order has payments, a payment in as
+    many as there are lines, each times the stored rows of the order. No rows if
+    there are no pairs.
+    """
+    per_order = stored(_pairs_per_order(t).filter("lines * payments * rows > 0"), "pairs-per-order")
+
+    def values(table: DataFrame, column: str, partners: str) -> DataFrame:
+        cents = (F.col(column) * 100).cast("long").alias("cents")
+        named = table.filter(F.col(column).isNotNull()).select("order_id", F.lit(column).alias("column_name"), cents)
+        return named.join(per_order, "order_id").select("column_name", "cents", (F.col(partners) * F.col("rows")).alias("pairs"))
+
+    both = values(t.items, "freight_value", "payments").union(values(t.payments, "payment_value", "lines"))
+    counted = stored(both.groupBy("column_name", "cents").agg(F.sum("pairs").alias("pairs")), "pair-values")
+    extremes = counted.groupBy("column_name").agg(F.min("cents").alias("least"), F.max("cents").alias("most"))
+    return extremes.join(doubled_medians(counted, "column_name", "cents", "pairs"), "column_name").select(
+        "column_name",
+        (F.col("least") / 100).alias("min_value"),
+        (F.col("doubled_median") / 200).alias("median_value"),
+        (F.col("most") / 100).alias("max_value"),
+    )

@@ -2,7 +2,10 @@
 
 from decimal import Decimal
 
+import pytest
+
 from builders import tables, ts
+from marketlens.operators import profile
 from marketlens.plans import derived, reports
 from marketlens.plans.export import workbook_bundle
 
@@ -413,3 +416,13 @@ def test_order_values_and_price_bins(spark):
 def test_pairs_are_counted_without_building_them(spark):
     for t in (_shop(spark), tables(spark)):
         assert reports.count_freight_payment_pairs(t).first()[0] == reports.freight_vs_payment(t).count()
+
+
+def test_pairs_are_profiled_without_building_them(spark):
+    days = [{"order_id": i, "order_status": "delivered"} for i in (1, 1, 2, 3, 4)]
+    lines = [{"order_id": i, "freight_value": v} for i, v in [(1, 1), (1, 2.5), (1, None), (2, 9.99), (3, 70), (5, 80)]]
+    paid = [{"order_id": i, "payment_value": v} for i, v in [(1, 10), (2, 4), (2, 4), (2, 7.01), (3, None), (4, 90), (5, 1)]]
+    for t in (_shop(spark), tables(spark, shop_orders=days, order_items=lines, order_payments=paid)):
+        want = profile.profile_rows(reports.freight_vs_payment(t))
+        assert sorted(map(tuple, reports.freight_payment_anchors(t).collect())) == [pytest.approx(row) for row in sorted(want)]
+    assert reports.freight_payment_anchors(tables(spark)).count() == 0
