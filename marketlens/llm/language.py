@@ -32,6 +32,9 @@ EXCERPT_CHARS = 3000
 STEPS = 500
 BATCH = 64
 LEARNING_RATE = 0.05
+# Below it, the other languages together are likelier than the best one.
+LEAST_CERTAINTY = 0.5
+JUDGED_BYTES = 4 * WINDOW_BYTES
 
 _OTHER = regex.compile(r"\P{L}+")  # number signs such as ½ or Ⅷ are no letters
 
@@ -105,6 +108,15 @@ class ByteNetwork:
         pooled = np.maximum(np.concatenate(peaks, axis=1) + self.bias, 0)
         return _softmax(pooled @ self.output[:-1] + self.output[-1])
 
+    def certainty(self, text: str) -> float:
+        """The mean, over the windows of ``text``, of the highest probability of a language there.
+
+        A text in several languages is about as certain as one in a single language.
+        """
+        windows = letter_windows(text)
+        parts = [self.probabilities(windows[at : at + 512]).max(axis=1) for at in range(0, len(windows), 512)]
+        return float(np.concatenate(parts).mean()) if parts else 0.0
+
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and its mean probability for each text."""
         found = []
@@ -199,25 +211,24 @@ def cross_checked_languages(docs: DataFrame) -> DataFrame:
     return held_out(identify_languages(docs, network)).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.0) -> DataFrame:
+def keep_identified(docs: DataFrame, least_certainty: float = LEAST_CERTAINTY) -> DataFrame:
     """The documents whose language can be told, all columns kept.
 
-    Documents without a letter go, and so do those with a score below
-    ``least_score``. The network learns from the labelled rows of ``docs``; if
-    there are none, nothing can be scored and every document with a letter stays.
+    Documents without a letter go, and so do those that fit no learned language
+    (see :meth:`ByteNetwork.certainty`), such as one word over and over. A text that
+    mixes languages stays, and so does one shorter than ``JUDGED_BYTES``, which
+    holds too little to be judged. The network learns from the labelled rows of ``docs``; if
+    there are none, every document with a letter stays.
     """
     network = train_language_network(docs)
 
-    if not network.languages:
-
-        @F.pandas_udf("boolean")
-        def has_letters(text: pd.Series) -> pd.Series:
-            return pd.Series([len(letter_windows(x or "")) > 0 for x in text], dtype=bool)
-
-        return docs.filter(has_letters("text"))
+    def told(text: str | None) -> bool:
+        if not network.languages or len((text or "").encode()) < JUDGED_BYTES:
+            return len(letter_windows(text or "")) > 0
+        return network.certainty(text) >= least_certainty
 
-    @F.pandas_udf("double")
-    def score(text: pd.Series) -> pd.Series:
-        return pd.Series([-1.0 if lang == UNKNOWN else value for lang, value in network.predict(text.tolist())])
+    @F.pandas_udf("boolean")
+    def identified(text: pd.Series) -> pd.Series:
+        return pd.Series([told(x) for x in text], dtype=bool)
 
-    return docs.filter(score("text") >= least_score)
+    return docs.filter(identified("text"))

@@ -16,7 +16,7 @@ MARK = "\ue000"
 ARTICLES = [
     ("article", ""), ("main", ""), ("div", "content"), ("div", "article body"), ("div", "post entry"),
     ("div", "story text"), ("section", "article"), ("div", "main content"), ("div", "page"), ("", ""),
-]
+]
 # Other parts of a page by what they are, each with its usual elements and names.
 SURROUNDINGS = {
     "menu": [("nav", ""), ("div", "menu"), ("ul", "navigation nav"), ("div", "navbar"), ("ol", "breadcrumb breadcrumbs"), ("div", "pagination pager"), ("nav", "toc")],
@@ -27,7 +27,7 @@ SURROUNDINGS = {
     "advert": [("div", "ad"), ("div", "ads"), ("div", "advert advertisement"), ("div", "sponsored promo"), ("section", "promotion sponsor"), ("ins", "adsbygoogle"), ("aside", "ad"), ("p", "ad")],
     "form": [("form", ""), ("form", "search"), ("div", "newsletter signup subscribe"), ("form", "login"), ("fieldset", ""), ("div", "share social")],
     "comments": [("div", "comments"), ("section", "comments"), ("ul", "comment list commentlist"), ("ol", "comments replies"), ("div", "comment reply"), ("div", "discussion responses"), ("article", "comment"), ("div", "disqus thread")],
-}
+}
 SYLLABLES = "an be co du el fi go hu in ka lo mi no or pa qui ra sa te un va wo ze".split()
 
 

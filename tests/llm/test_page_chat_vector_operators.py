@@ -26,7 +26,7 @@ PAGES = [
     (4, "no scheme", "<article><p>" + "long text " * 50_000 + "</p></article>"),
     (5, "ftp://x.com/de/\n1", "<article><p>" + "long text " * 50_000 + "</p></article>"),
     (6, "http://badexample.net/en/", "<nav><a href=/>Home</a></nav><main><p>Text a < b.<p>More</main><div class=comments><p>Nice one!</p></div>"),
-]
+]
 
 
 @pytest.fixture(scope="module")

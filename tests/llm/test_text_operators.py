@@ -24,7 +24,7 @@ TEXTS = [
     None, "", "  \n", "Same text here", "SAME text HERE", "same text here", "É", "é", "one two", "One  two",
     BASE, BASE + " more", BASE.upper(), BASE.replace("w30 ", ""), BASE + " " + " ".join(f"x{i}" for i in range(40)),
     LONG, LONG + " end", "中文 没有 空格", "a <|endoftext|> b", "tail  spaces  ", "12 %% 34",
-]
+]
 
 
 def _word_file():
@@ -141,10 +141,22 @@ def test_texts_without_letters_have_no_language(docs):
     assert language.keep_identified(labelled).count() == len(TEXTS) - len(without)
 
 
+def test_texts_in_several_languages_stay(spark, data_root):
+    known = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    long = known.filter("length(text) > 1500").groupBy("lang").agg(F.min("text").alias("text"))
+    parts = [row.text[at : at + 300] for at in range(0, 1500, 300) for row in long.collect()]
+    odd = [(-1, " ".join(parts), None), (-2, "12 %% " * 400, None), (-3, None, None), (-4, "é", None)]
+    docs = known.union(spark.createDataFrame(odd, known.schema))
+    assert {row.doc_id for row in language.keep_identified(docs).filter("doc_id < 0").collect()} == {-1, -4}
+    # No text can be so certain: only those too short to be judged stay.
+    short = docs.filter(F.octet_length("text") < language.JUDGED_BYTES).filter(F.col("text").rlike(r"\p{L}"))
+    assert language.keep_identified(docs, 1.1).count() == short.count()
+
+
 def test_documents_without_any_label_stay(docs):
     with_letters = {i for i, text in enumerate(TEXTS) if any(c.isalpha() for c in text or "")}
-    for least_score in (0.0, 0.5):
-        kept = language.keep_identified(docs.withColumn("lang", F.lit(None).cast("string")), least_score)
+    for least_certainty in (0.0, 0.5):
+        kept = language.keep_identified(docs.withColumn("lang", F.lit(None).cast("string")), least_certainty)
         assert {row.doc_id for row in kept.collect()} == with_letters
 
 
