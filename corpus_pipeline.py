@@ -18,7 +18,7 @@ from marketlens.llm.similarity_join import drop_near_duplicates
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter, whose language nobody could tell."""
+    """Drop documents without letters and those that fit no learned language."""
     return keep_identified(docs)
 
 
